@@ -54,27 +54,28 @@ _MACHINE_ID_SCHEMA = ("struct<id_prefix:string, code_separators:string, digit_wi
                       "word_pattern:string>")
 
 
+# Top-level settings keys the engine reads.
+SETTINGS_KEYS = ["anomaly", "risk", "rag_min_term_coverage_lexical", "machine_id"]
+
+
 def merged_settings(settings: DataFrame) -> DataFrame:
     """Per tenant, the merged settings as ``map<string,string>`` of top-level key -> raw JSON.
 
-    Patches that are not a JSON object are skipped.  A tenant appears when it has
-    at least one valid patch (an empty ``{}`` counts).
+    A shallow merge in time order means each top-level key takes its value from
+    the latest valid patch that carries it, so one aggregation per tenant with a
+    ``max_by`` per key does the whole fold.  Patches that are not a JSON object
+    are skipped; a tenant appears when it has at least one valid patch.
     """
     parsed = (settings
               .select("tenant_id", "updated_at",
                       F.from_json("config", "map<string,string>").alias("cfg"))
               .where(F.col("cfg").isNotNull()))
-    tenants = parsed.groupBy("tenant_id").agg(F.lit(True).alias("_valid"))
-    entries = parsed.select("tenant_id", "updated_at",
-                            F.explode("cfg").alias("key", "value"))
-    latest = (entries.groupBy("tenant_id", "key")
-              .agg(F.max_by(F.struct("value"), "updated_at")["value"].alias("value")))
-    folded = latest.groupBy("tenant_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("settings"))
-    return (tenants.join(folded, "tenant_id", "left")
-            .select("tenant_id",
-                    F.coalesce("settings", F.create_map().cast("map<string,string>"))
-                    .alias("settings")))
+    latest = [F.max_by(F.col("cfg")[k], F.when(F.map_contains_key("cfg", k), F.col("updated_at"))).alias(k)
+              for k in SETTINGS_KEYS]
+    folded = parsed.groupBy("tenant_id").agg(*latest)
+    entries = [x for k in SETTINGS_KEYS for x in (F.lit(k), F.col(k))]
+    merged = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
+    return folded.select("tenant_id", merged.alias("settings"))
 
 
 def settings_fields(merged: DataFrame) -> DataFrame:

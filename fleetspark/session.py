@@ -16,6 +16,9 @@ ENGINE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Plans here carry many wide expressions; inferring constraints over them costs
+    # more optimizer time than the filters it could add.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
