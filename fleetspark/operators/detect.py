@@ -30,6 +30,7 @@ from fleetspark.functions.text import decimal_text
 from fleetspark.operators.machines import machine_upsert_keep_known
 from fleetspark.operators.readings import readings_accept
 from fleetspark.operators.settings import pack_thresholds, rules_table
+from fleetspark.session import materialize
 from fleetspark.sources import Tables
 
 FRAME_SPAN = 1 << 40          # M: frame width in scaled order units
@@ -275,11 +276,23 @@ class Detection:
     """
 
     def __init__(self, accepted: DataFrame, registry: DataFrame, settings: DataFrame,
-                 machines: DataFrame):
+                 machines: DataFrame, materialized: bool = True):
         self.accepted = accepted
-        self.rules = rules_table(registry, settings)
-        self.pack = pack_thresholds(settings, registry)
-        self.machines = machine_upsert_keep_known(machines)
+        self.materialized = materialized
+        keep = materialize if materialized else (lambda df: df)
+        # Config-sized tables: written once so every downstream plan starts from a scan.
+        self.rules = keep(rules_table(registry, settings))
+        self.pack = keep(pack_thresholds(settings, registry))
+        self.machines = keep(machine_upsert_keep_known(machines))
+        self._scores = None
+
+    def on(self, accepted: DataFrame) -> "Detection":
+        """The same rules, pack and machine dimension applied to other accepted readings."""
+        other = object.__new__(Detection)
+        other.accepted, other.materialized = accepted, self.materialized
+        other.rules, other.pack, other.machines = self.rules, self.pack, self.machines
+        other._scores = None
+        return other
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Detection":
@@ -288,7 +301,11 @@ class Detection:
 
     @property
     def scores(self) -> DataFrame:
-        return score_frame(self.accepted, self.rules, self.pack, self.machines)
+        """Per-timestamp scores; written once per run since summary and anomalies both read them."""
+        if self._scores is None:
+            frame = score_frame(self.accepted, self.rules, self.pack, self.machines)
+            self._scores = materialize(frame) if self.materialized else frame
+        return self._scores
 
     @property
     def reading_scores(self) -> DataFrame:

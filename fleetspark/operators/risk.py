@@ -256,3 +256,34 @@ def cause_candidates_at(spark, root: str) -> DataFrame:
 
 def machine_evidence_at(spark, root: str) -> DataFrame:
     return Evidence(Tables(spark, root)).evidence
+
+
+def fleet_investigation(ev: "Evidence", targets: DataFrame) -> DataFrame:
+    """One row per machine: risk, change, causes, citations, recommendation and question count."""
+    d = ev.detection
+    risk = ev.risk
+    change = recent_vs_baseline(d.summary, d.sensor_hourly).select(*TM, "multiplier", "note")
+    causes = ev.causes.groupBy(*TM).agg(
+        F.count(F.lit(1)).alias("cause_count"),
+        F.array_sort(F.collect_list(F.struct("reason_rank", "reason"))).alias("_c"))
+    evidence = ev.evidence.select(*TM, "citations", "recommendation")
+    asked = (targets.where(F.col("verdict") == "machine")
+             .groupBy("tenant_id", F.col("target").alias("machine_id")).agg(F.count(F.lit(1)).alias("question_count")))
+    j = (risk.join(change, TM, "left").join(causes, TM, "left").join(evidence, TM, "left")
+         .join(asked, TM, "left"))
+    return j.select(*TM, "risk_level", "fleet_rank", "anomalous_rate", "multiplier", "note",
+                    F.coalesce("cause_count", F.lit(0)).cast("bigint").alias("cause_count"),
+                    F.coalesce(F.transform("_c", lambda e: e["reason"]), F.array().cast("array<string>")).alias("causes"),
+                    "citations", "recommendation",
+                    F.coalesce("question_count", F.lit(0)).cast("bigint").alias("question_count"))
+
+
+def fleet_investigation_at(spark, root: str) -> DataFrame:
+    from fleetspark.operators.questions import question_targets
+    from fleetspark.plans.storage import output_dir, write_table
+    t = Tables(spark, root)
+    ev = Evidence(t)
+    targets = question_targets(t.questions, t.tenant_settings, ev.detection.machines)
+    table = fleet_investigation(ev, targets)
+    path = write_table(table, output_dir(spark, "fleet_investigation"), ["tenant_id"], ["machine_id"])
+    return spark.read.parquet(path).select(*table.columns)

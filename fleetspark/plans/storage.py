@@ -60,11 +60,18 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def replace_tenant(spark: SparkSession, fresh: DataFrame, path: str, tenant: str,
                    partition_by: list[str]) -> str:
-    """Replace every partition of one tenant (a static overwrite of ``tenant_id = tenant``).
+    """Replace every partition of one tenant (see ``replace_values``)."""
+    return replace_values(spark, fresh, path, "tenant_id", tenant, partition_by)
 
-    Partitions of the tenant that the fresh rows no longer cover are emptied by
-    Spark's static partition overwrite; other tenants' partitions are not touched.
+
+def replace_values(spark: SparkSession, fresh: DataFrame, path: str, column: str, value,
+                   partition_by: list[str] | None = None) -> str:
+    """Static overwrite of ``column = value``: its partitions are replaced by ``fresh``.
+
+    Partitions of that value the fresh rows no longer cover are emptied by
+    Spark's static partition overwrite; other values' partitions are not touched.
     """
+    partition_by = partition_by or [column]
     name = f"fleetspark_replace_{uuid.uuid4().hex[:12]}"
     cols = [c for c in fresh.columns if c not in partition_by]
     types = dict(fresh.dtypes)
@@ -74,9 +81,10 @@ def replace_tenant(spark: SparkSession, fresh: DataFrame, path: str, tenant: str
     try:
         spark.sql(f"MSCK REPAIR TABLE {name}")
         view = f"{name}_src"
-        fresh.where(F.col("tenant_id") == tenant).createOrReplaceTempView(view)
-        rest = [p for p in partition_by if p != "tenant_id"]
-        spec = ", ".join([f"tenant_id = '{tenant}'"] + rest)
+        fresh.where(F.col(column) == F.lit(value)).createOrReplaceTempView(view)
+        rest = [p for p in partition_by if p != column]
+        literal = f"'{value}'" if isinstance(value, str) else str(value)
+        spec = ", ".join([f"{column} = {literal}"] + rest)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         try:

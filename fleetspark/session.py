@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI casts, adaptive execution.
 ENGINE_CONF = {
@@ -49,12 +50,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder; only when none is configured
-    (local runs and tests) create a fresh one under the system temp folder."""
+    """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without one (tests, single-machine runs) gets a fresh
+    folder under the system temp folder; a cluster must name a shared one.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="fleetspark-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
@@ -64,3 +71,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes to cut lineage or stage output."""
     return ensure_checkpoint_dir(spark)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    Used where one intermediate feeds several outputs or a plan grows too large:
+    the written copy survives executor loss, is computed exactly once, and later
+    plans start from a plain scan.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "materialized", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
