@@ -189,7 +189,10 @@ def chunk_fixed(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZE,
     w = Window.partitionBy("tenant_id", "doc_id").orderBy("section_index", "_w")
     win = win.withColumn("chunk_index", (F.row_number().over(w) - 1).cast("int"))
     meta = valid.select("tenant_id", "doc_id", "title", "doc_type", "data_class", "failure_modes")
-    j = win.join(meta, ["tenant_id", "doc_id"])
+    return _chunk_rows(win.join(meta, ["tenant_id", "doc_id"]))
+
+
+def _chunk_rows(j: DataFrame) -> DataFrame:
     synthetic = F.when(F.upper("data_class") == "SYNTHETIC", F.lit(" (synthetic document)")).otherwise(F.lit(""))
     return j.select(
         "tenant_id",
@@ -202,6 +205,34 @@ def chunk_fixed(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZE,
         "doc_type", "failure_modes")
 
 
+def chunk_recursive(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZE,
+                    overlap: int = CHUNK_OVERLAP) -> DataFrame:
+    """Chunks from the recursive splitter (paragraph > line > sentence > space > character).
+
+    Sections are spread over tasks by Spark; each task splits its sections with
+    a small pure-Python helper (``mapInPandas``, Arrow batches).
+    """
+    from fleetspark.functions.splitter import split_text
+
+    def split(batches):
+        import pandas as pd
+        for pdf in batches:
+            rows = []
+            for rec in pdf.itertuples(index=False):
+                for i, piece in enumerate(split_text(rec.text, size, overlap)):
+                    piece = piece.strip()
+                    if piece:
+                        rows.append((rec.tenant_id, rec.doc_id, rec.section_index, i, rec.section, piece))
+            yield pd.DataFrame(rows, columns=["tenant_id", "doc_id", "section_index", "_w", "section", "chunk"])
+
+    schema = "tenant_id string, doc_id string, section_index int, _w int, section string, chunk string"
+    pieces = sections.mapInPandas(split, schema)
+    w = Window.partitionBy("tenant_id", "doc_id").orderBy("section_index", "_w")
+    pieces = pieces.withColumn("chunk_index", (F.row_number().over(w) - 1).cast("int"))
+    meta = valid.select("tenant_id", "doc_id", "title", "doc_type", "data_class", "failure_modes")
+    return _chunk_rows(pieces.join(meta, ["tenant_id", "doc_id"]))
+
+
 def chunk_stats(chunks: DataFrame) -> DataFrame:
     lengths = chunks.select("tenant_id", "doc_id", F.length("text").alias("n"))
     w = Window.partitionBy("tenant_id").orderBy("n")
@@ -297,5 +328,10 @@ def docs_by_type_at(spark, root: str) -> DataFrame:
     return docs_by_type(c.valid, c.chunks)
 
 
+def chunk_recursive_at(spark, root: str) -> DataFrame:
+    c = Corpus(Tables(spark, root).maint_docs)
+    return chunk_recursive(c.valid, c.sections)
+
+
 def corpus_stats_at(spark, root: str) -> DataFrame:
     return corpus_stats(Corpus(Tables(spark, root).maint_docs).chunks)
