@@ -46,13 +46,26 @@ UNITS = {
 }
 
 
+def _alias_map() -> Column:
+    return F.create_map(*[F.lit(x) for pair in UNIT_ALIASES.items() for x in pair])
+
+
+def _unit_map() -> Column:
+    """Canonical unit -> struct(dimension, scale, offset), a constant folded by Catalyst."""
+    return F.create_map(*[x for u, (d, sc, o) in UNITS.items()
+                          for x in (F.lit(u), F.struct(F.lit(d).alias("dimension"), F.lit(sc).alias("scale"),
+                                                       F.lit(o).alias("offset")))])
+
+
 def canonical_unit(unit: Column) -> Column:
     """Trimmed unit name with aliases resolved (null stays null)."""
     trimmed = F.trim(unit)
-    expr = trimmed
-    for alias, canon in UNIT_ALIASES.items():
-        expr = F.when(trimmed == F.lit(alias), F.lit(canon)).otherwise(expr)
-    return expr
+    return F.coalesce(F.element_at(_alias_map(), trimmed), trimmed)
+
+
+def unit_info(canonical: Column) -> Column:
+    """struct(dimension, scale, offset) of a canonical unit; null when unknown."""
+    return F.element_at(_unit_map(), canonical)
 
 
 def units_table(spark: SparkSession) -> DataFrame:
@@ -61,22 +74,6 @@ def units_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "unit string, dimension string, scale double, offset double")
 
 
-def _unit_struct(unit: Column) -> Column:
-    """Look up (dimension, scale, offset) of a canonical unit as a struct, null if unknown.
-
-    Built as a literal map so the lookup stays inside whole-stage codegen and needs
-    no join; the table has a fixed, small size.
-    """
-    dims = F.create_map(*[x for u, (d, _, _) in UNITS.items() for x in (F.lit(u), F.lit(d))])
-    scales = F.create_map(*[x for u, (_, s, _) in UNITS.items() for x in (F.lit(u), F.lit(s))])
-    offsets = F.create_map(*[x for u, (_, _, o) in UNITS.items() for x in (F.lit(u), F.lit(o))])
-    return F.struct(
-        F.element_at(dims, unit).alias("dimension"),
-        F.element_at(scales, unit).alias("scale"),
-        F.element_at(offsets, unit).alias("offset"),
-    )
-
-
 def finite(value: Column) -> Column:
     """True when value is a real number (not null, NaN or infinite)."""
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
@@ -84,20 +81,39 @@ def finite(value: Column) -> Column:
 
 def units_compatible(unit_from: Column, unit_to: Column) -> Column:
     """True when ``unit_from`` converts to ``unit_to`` (both canonical)."""
-    f, t = _unit_struct(unit_from), _unit_struct(unit_to)
+    f, t = unit_info(unit_from), unit_info(unit_to)
     return (unit_from.isNotNull() & unit_to.isNotNull()
             & ((unit_from == unit_to)
                | (f["dimension"].isNotNull() & (f["dimension"] == t["dimension"]))))
 
 
+def convert_with(value: Column, unit_from: Column, unit_to: Column, info_from: Column,
+                 info_to: Column) -> Column:
+    """Converted value given canonical units and their looked-up info structs."""
+    affine = ((value * info_from["scale"] + info_from["offset"]) - info_to["offset"]) / info_to["scale"]
+    return (F.when(~finite(value), F.lit(None).cast("double"))
+            .when(unit_from == unit_to, value)
+            .when(info_from["dimension"].isNotNull() & (info_from["dimension"] == info_to["dimension"]), affine)
+            .otherwise(F.lit(None).cast("double")))
+
+
 def convert(value: Column, unit_from: Column, unit_to: Column) -> Column:
     """Converted value, or null when the value is not finite or the units do not convert.
 
     ``unit_from`` and ``unit_to`` must already be canonical (see ``canonical_unit``).
+    Hot paths should use ``with_converted``, which looks each unit up once.
     """
-    f, t = _unit_struct(unit_from), _unit_struct(unit_to)
-    affine = ((value * f["scale"] + f["offset"]) - t["offset"]) / t["scale"]
-    return (F.when(~finite(value), F.lit(None).cast("double"))
-            .when(unit_from == unit_to, value)
-            .when(f["dimension"].isNotNull() & (f["dimension"] == t["dimension"]), affine)
-            .otherwise(F.lit(None).cast("double")))
+    return convert_with(value, unit_from, unit_to, unit_info(unit_from), unit_info(unit_to))
+
+
+def with_converted(df: DataFrame, value: str, unit_from: str, unit_to: str, out: str) -> DataFrame:
+    """Add ``out`` = ``value`` converted from column ``unit_from`` to ``unit_to`` (raw names).
+
+    Canonical names and unit info are projected once each, so every row does two
+    alias lookups and two unit lookups whatever the expression later reuses.
+    """
+    staged = (df.withColumn("_uf", canonical_unit(F.col(unit_from)))
+              .withColumn("_ut", canonical_unit(F.col(unit_to))))
+    staged = staged.withColumn("_if", unit_info(F.col("_uf"))).withColumn("_it", unit_info(F.col("_ut")))
+    return staged.withColumn(out, convert_with(F.col(value), F.col("_uf"), F.col("_ut"), F.col("_if"),
+                                               F.col("_it"))).drop("_uf", "_ut", "_if", "_it")

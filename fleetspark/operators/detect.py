@@ -276,14 +276,14 @@ class Detection:
     """
 
     def __init__(self, accepted: DataFrame, registry: DataFrame, settings: DataFrame,
-                 machines: DataFrame, materialized: bool = True):
+                 machines: DataFrame, materialized: bool = False):
+        """``materialized=True`` writes the score table once to the shared checkpoint
+        folder; use it when several outputs (summary, anomalies, ...) are read."""
         self.accepted = accepted
         self.materialized = materialized
-        keep = materialize if materialized else (lambda df: df)
-        # Config-sized tables: written once so every downstream plan starts from a scan.
-        self.rules = keep(rules_table(registry, settings))
-        self.pack = keep(pack_thresholds(settings, registry))
-        self.machines = keep(machine_upsert_keep_known(machines))
+        self.rules = rules_table(registry, settings)
+        self.pack = pack_thresholds(settings, registry)
+        self.machines = machine_upsert_keep_known(machines)
         self._scores = None
 
     def on(self, accepted: DataFrame) -> "Detection":
@@ -295,9 +295,9 @@ class Detection:
         return other
 
     @classmethod
-    def from_tables(cls, t: Tables) -> "Detection":
+    def from_tables(cls, t: Tables, materialized: bool = False) -> "Detection":
         accepted = readings_accept(t.sensor_readings, t.sensor_registry)
-        return cls(accepted, t.sensor_registry, t.tenant_settings, t.machines)
+        return cls(accepted, t.sensor_registry, t.tenant_settings, t.machines, materialized)
 
     @property
     def scores(self) -> DataFrame:

@@ -162,7 +162,7 @@ def fleet_trend_at(spark, root: str) -> DataFrame:
 
 
 def fleet_recent_high_at(spark, root: str) -> DataFrame:
-    d = Detection.from_tables(Tables(spark, root))
+    d = Detection.from_tables(Tables(spark, root), materialized=True)
     return fleet_recent_high(d.summary, d.anomalies)
 
 

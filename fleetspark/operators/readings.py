@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.functions.units import canonical_unit, convert, finite
+from fleetspark.functions.units import finite, with_converted
 from fleetspark.sources import Tables
 
 KEY = ["tenant_id", "machine_id", "sensor_name", "ts"]
@@ -52,13 +52,9 @@ def unit_convert(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
     rows = _trimmed(arrivals).join(F.broadcast(reg), ["tenant_id", "sensor_name"], "inner")
     unit_from = F.when(F.col("unit").isNull() | (F.col("unit") == ""), F.col("unit_to")) \
         .otherwise(F.col("unit"))
-    rows = rows.withColumn("unit_from", unit_from)
-    return rows.select(
-        "upload_id", "line", "tenant_id", "machine_id", "sensor_name", "ts", "value",
-        "unit_from", "unit_to",
-        convert(F.col("value"), canonical_unit(F.col("unit_from")),
-                canonical_unit(F.col("unit_to"))).alias("converted"),
-    )
+    rows = with_converted(rows.withColumn("unit_from", unit_from), "value", "unit_from", "unit_to", "converted")
+    return rows.select("upload_id", "line", "tenant_id", "machine_id", "sensor_name", "ts", "value",
+                       "unit_from", "unit_to", "converted")
 
 
 def classify_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
@@ -72,15 +68,15 @@ def classify_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
             .join(F.broadcast(reg), ["tenant_id", "sensor_name"], "left"))
     unit_from = F.when(F.col("unit").isNull() | (F.col("unit") == ""), F.col("unit_to")) \
         .otherwise(F.col("unit"))
-    converted = convert(F.col("value"), canonical_unit(unit_from), canonical_unit(F.col("unit_to")))
+    rows = with_converted(rows.withColumn("_unit_from", unit_from), "value", "_unit_from", "unit_to",
+                          "converted").drop("_unit_from")
     code = (F.when(F.col("machine_id") == "", F.lit("missing_machine_id"))
             .when(F.length("machine_id") > MAX_MACHINE_ID, F.lit("machine_id_too_long"))
             .when(F.col("unit_to").isNull(), F.lit("unknown_sensor"))
             .when(F.isnan("value"), F.lit("non_numeric"))
             .when(~finite(F.col("value")), F.lit("non_finite"))
-            .when(converted.isNull(), F.lit("bad_unit")))
-    return (rows.withColumn("converted", converted).withColumn("code", code)
-            .repartition("tenant_id", "machine_id", "ts"))
+            .when(F.col("converted").isNull(), F.lit("bad_unit")))
+    return rows.withColumn("code", code).repartition("tenant_id", "machine_id", "ts")
 
 
 def _ranked_candidates(classified: DataFrame) -> DataFrame:

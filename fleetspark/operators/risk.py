@@ -209,7 +209,7 @@ class Evidence:
     def __init__(self, t: Tables):
         from fleetspark.operators.documents import valid_documents
         self.t = t
-        self.detection = Detection.from_tables(t)
+        self.detection = Detection.from_tables(t, materialized=True)
         self.calibration = tenant_calibration(t.tenant_settings, t.sensor_registry)
         self.valid_docs = valid_documents(t.maint_docs)
         self.rates = failure_mode_rates(reference_clean(t.failure_reference))

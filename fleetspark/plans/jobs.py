@@ -33,7 +33,7 @@ def long_detect_run(spark: SparkSession, t: Tables, out_root: str | None = None)
     """Accept, detect and write readings, rejects, anomalies and hourly summary for all tenants."""
     accepted = readings_accept(t.sensor_readings, t.sensor_registry)
     rejects = readings_rejects(t.sensor_readings, t.sensor_registry)
-    d = Detection(accepted, t.sensor_registry, t.tenant_settings, t.machines)
+    d = Detection(accepted, t.sensor_registry, t.tenant_settings, t.machines, materialized=True)
     base = output_dir(spark, "long_detect_run", out_root)
     write_table(with_month(accepted, "ts"), os.path.join(base, "readings"), TENANT_MONTH,
                 ["machine_id", "ts"])

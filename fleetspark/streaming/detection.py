@@ -40,7 +40,7 @@ class StreamingDetection:
     def __init__(self, spark: SparkSession, t: Tables, root: str):
         self.spark = spark
         self.registry = t.sensor_registry
-        self.base = Detection(None, t.sensor_registry, t.tenant_settings, t.machines)
+        self.base = Detection(None, t.sensor_registry, t.tenant_settings, t.machines, materialized=True)
         self.root = root
         self.paths = {n: os.path.join(root, n) for n in ("store", "summary", "anomalies", "ranges", "_checkpoint")}
 
