@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import materialize
 from fleetspark.sources import Tables
 
 DEFAULT_K = 5
@@ -118,3 +119,79 @@ def vector_upsert_at(spark, root: str) -> DataFrame:
     store = Tables(spark, root).embeddings
     merged, _ = vector_upsert(store, upsert_batch_from(store))
     return merged
+
+
+def lsh_plan(n: int, floor: float, target_recall: float = 0.95, block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
+    """(bits per table, tables) for random-hyperplane LSH.
+
+    A pair with cosine c shares one hyperplane bit with probability
+    p = 1 - arccos(c) / pi.  Bits grow with the data so candidate sets shrink;
+    tables are as many as needed for a pair at the floor to collide in at least
+    one table with probability ``target_recall``.
+    """
+    p = 1.0 - math.acos(max(-1.0, min(1.0, floor))) / math.pi
+    bits = int(min(12, max(2, round(math.log2(max(2.0, n / block_rows))) + 4)))
+    hit = p ** bits
+    tables = int(math.ceil(math.log(1 - target_recall) / math.log(1 - hit))) if hit < 1 else 1
+    return bits, max(1, tables)
+
+
+def _signatures(bits: int, tables: int, dim: int, seed: int):
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((tables, bits, dim))
+    weights = 1 << np.arange(bits)
+
+    def sign(batches):
+        for pdf in batches:
+            if pdf.empty:
+                yield pdf.assign(_table=pd.Series([], dtype="int32"), _bucket=pd.Series([], dtype="int64"))
+                continue
+            m = np.vstack(pdf["embedding"].to_numpy()).astype(np.float64)
+            rows = []
+            for t in range(tables):
+                code = ((m @ planes[t].T) > 0).astype(np.int64) @ weights
+                rows.append(pdf.assign(_table=np.int32(t), _bucket=code))
+            yield pd.concat(rows, ignore_index=True)
+    return sign
+
+
+def vector_topk_approx(vectors: DataFrame, k: int = DEFAULT_K, floor: float = DEFAULT_FLOOR,
+                       same_label: bool = False, target_recall: float = 0.95,
+                       block_rows: int = BLOCK_ROWS, seed: int = 7) -> DataFrame:
+    """Approximate cosine top-k: exact scores among vectors sharing an LSH bucket.
+
+    Vectors sharing a bucket in any table are compared tile by tile (buckets larger
+    than ``block_rows`` are split into sub-blocks), each tile emitting only its
+    top-k; pairs found in several tables are merged.  Every returned score is the
+    exact cosine of a real pair.
+    """
+    valid = vectors.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)) \
+        .select("vec_id", "embedding", "label")
+    n = valid.count()
+    if n == 0:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    dim = valid.agg(F.max(F.size("embedding"))).first()[0]
+    bits, tables = lsh_plan(n, floor, target_recall, block_rows)
+    schema = "vec_id long, embedding array<float>, label int, _table int, _bucket long"
+    signed = valid.mapInPandas(_signatures(bits, tables, dim, seed), schema)
+    signed = materialize(signed)
+    sizes = signed.groupBy("_table", "_bucket").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_subs"))
+    signed = (signed.alias("v").join(sizes.alias("z"), ["_table", "_bucket"])
+              .withColumn("_sub", F.pmod(F.xxhash64("vec_id"), F.col("_subs")).cast("int")))
+    others = F.explode(F.sequence(F.lit(0), F.col("_subs") - 1)).alias("_other")
+    same = [F.col(x).alias(x) for x in ("_table", "_bucket", "vec_id", "embedding", "label")]
+    q = signed.select("*", others).select(F.col("_sub").alias("_qs"), F.col("_other").alias("_cs"), *same)
+    c = signed.select("*", others).select(F.col("_other").alias("_qs"), F.col("_sub").alias("_cs"), *same)
+    key = ["_table", "_bucket", "_qs", "_cs"]
+    tiles = (q.groupBy(*key).cogroup(c.groupBy(*key))
+             .applyInPandas(lambda a, b: _tile_topk(k, floor, same_label)(a, b),
+                            "query_id long, vec_id long, score double"))
+    pairs = tiles.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
+    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def vector_topk_approx_at(spark, root: str) -> DataFrame:
+    return vector_topk_approx(Tables(spark, root).embeddings)

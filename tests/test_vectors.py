@@ -34,3 +34,21 @@ def test_upsert_replaces_and_refuses(spark, small_dir):
     assert merged.count() == store.count()
     assert refused.count() == store.where("label = 1").count()
     assert merged.select("vec_id").distinct().count() == merged.count()
+
+
+@pytest.mark.parametrize("floor", [0.75, 0.3])
+def test_approx_topk_recall_and_exact_scores(spark, small_dir, floor):
+    from fleetspark.operators.vectors import vector_topk_approx
+    emb = Tables(spark, small_dir).embeddings
+    exact = {(r.query_id, r.vec_id): r.score for r in vector_topk(emb, 5, floor).collect()}
+    approx = vector_topk_approx(emb, 5, floor, block_rows=64).collect()
+    found = {(r.query_id, r.vec_id): r.score for r in approx}
+    pdf = emb.toPandas().set_index("vec_id")
+    for (q, v), s in found.items():
+        a = np.asarray(pdf.loc[q, "embedding"], dtype=np.float64)
+        b = np.asarray(pdf.loc[v, "embedding"], dtype=np.float64)
+        assert abs(s - a @ b / (np.linalg.norm(a) * np.linalg.norm(b))) < 1e-6
+        assert s >= floor
+    if exact:
+        recall = len(set(exact) & set(found)) / len(exact)
+        assert recall >= 0.9
