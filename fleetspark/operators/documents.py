@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.session import ship_package
 from fleetspark.sources import Tables
 
 DOC_TYPES = ["sop", "manual", "safety", "troubleshooting", "incident_report"]
@@ -226,6 +227,7 @@ def chunk_recursive(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZ
             yield pd.DataFrame(rows, columns=["tenant_id", "doc_id", "section_index", "_w", "section", "chunk"])
 
     schema = "tenant_id string, doc_id string, section_index int, _w int, section string, chunk string"
+    ship_package(sections.sparkSession)
     pieces = sections.mapInPandas(split, schema)
     w = Window.partitionBy("tenant_id", "doc_id").orderBy("section_index", "_w")
     pieces = pieces.withColumn("chunk_index", (F.row_number().over(w) - 1).cast("int"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.session import materialize
+from fleetspark.session import materialize, ship_package
 from fleetspark.sources import Tables
 
 DEFAULT_K = 5
@@ -80,6 +80,7 @@ def vector_topk(vectors: DataFrame, k: int = DEFAULT_K, floor: float = DEFAULT_F
                                           "vec_id", "embedding", "label")
     c = blocks.select("*", others).select(F.col("_other").alias("_qb"), F.col("_blk").alias("_cb"),
                                           "vec_id", "embedding", "label")
+    ship_package(vectors.sparkSession)
     tiles = (q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb"))
              .applyInPandas(lambda a, b: _tile_topk(k, floor, same_label)(a, b),
                             "query_id long, vec_id long, score double"))
@@ -99,26 +100,12 @@ def vector_upsert(store: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFr
     return merged, refused
 
 
-def upsert_batch_from(store: DataFrame) -> DataFrame:
-    """A batch derived from the store: even labels negated, label-1 rows re-added one element short."""
-    negated = store.where(F.col("label") % 2 == 0).select(
-        "vec_id", F.transform("embedding", lambda x: -x).alias("embedding"), "label")
-    shorter = store.where(F.col("label") == 1).select(
-        (F.col("vec_id") + F.lit(1_000_000_000_000)).alias("vec_id"),
-        F.slice("embedding", 1, F.size("embedding") - 1).alias("embedding"), "label")
-    return negated.unionByName(shorter)
-
-
 # --- entry points over a folder of input tables -------------------------------------------
 
 def vector_topk_at(spark, root: str) -> DataFrame:
     return vector_topk(Tables(spark, root).embeddings)
 
 
-def vector_upsert_at(spark, root: str) -> DataFrame:
-    store = Tables(spark, root).embeddings
-    merged, _ = vector_upsert(store, upsert_batch_from(store))
-    return merged
 
 
 def lsh_plan(n: int, floor: float, target_recall: float = 0.95, block_rows: int = BLOCK_ROWS) -> tuple[int, int]:
@@ -173,6 +160,7 @@ def vector_topk_approx(vectors: DataFrame, k: int = DEFAULT_K, floor: float = DE
     dim = valid.agg(F.max(F.size("embedding"))).first()[0]
     bits, tables = lsh_plan(n, floor, target_recall, block_rows)
     schema = "vec_id long, embedding array<float>, label int, _table int, _bucket long"
+    ship_package(vectors.sparkSession)
     signed = valid.mapInPandas(_signatures(bits, tables, dim, seed), schema)
     signed = materialize(signed)
     sizes = signed.groupBy("_table", "_bucket").agg(

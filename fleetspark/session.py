@@ -84,3 +84,26 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(ensure_checkpoint_dir(spark), "materialized", uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetspark`` importable in Python workers (for pandas UDF stages).
+
+    The package is zipped once per application into the shared checkpoint folder
+    and added with ``addPyFile``, the standard way to ship Python code to executors.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(ensure_checkpoint_dir(spark), "pyfiles", app)
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "fleetspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="fleetspark")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fleetspark.operators.vectors import upsert_batch_from, vector_topk, vector_upsert
+from fleetspark.operators.vectors import vector_topk, vector_upsert
 from fleetspark.sources import Tables
 
 
@@ -27,13 +27,15 @@ def test_exact_topk_matches_brute_force(spark, small_dir, floor):
     assert got == brute_force(emb.toPandas(), 5, floor)
 
 
-def test_upsert_replaces_and_refuses(spark, small_dir):
-    store = Tables(spark, small_dir).embeddings
-    batch = upsert_batch_from(store)
+def test_upsert_replaces_and_refuses(spark):
+    store = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 1), (3, [1.0, 1.0], 2)],
+                                  "vec_id long, embedding array<float>, label int")
+    batch = spark.createDataFrame([(1, [-1.0, 0.0], 0), (4, [0.5, 0.5], 3), (5, [1.0], 1), (6, None, 1)],
+                                  "vec_id long, embedding array<float>, label int")
     merged, refused = vector_upsert(store, batch)
-    assert merged.count() == store.count()
-    assert refused.count() == store.where("label = 1").count()
-    assert merged.select("vec_id").distinct().count() == merged.count()
+    got = {r.vec_id: list(r.embedding) for r in merged.collect()}
+    assert got == {1: [-1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 1.0], 4: [0.5, 0.5]}
+    assert sorted(r.vec_id for r in refused.collect()) == [5, 6]
 
 
 @pytest.mark.parametrize("floor", [0.75, 0.3])
