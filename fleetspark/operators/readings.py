@@ -64,7 +64,10 @@ def classify_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
     The frame is hash-partitioned on (tenant_id, machine_id, ts).
     """
     reg = registry_units(registry)
+    # Only the key is computed before the shuffle; lookups and conversions run on
+    # the reduce side, spread over all tasks whatever the input file layout.
     rows = (_trimmed(arrivals).where(F.col("value").isNotNull())
+            .repartition("tenant_id", "machine_id", "ts")
             .join(F.broadcast(reg), ["tenant_id", "sensor_name"], "left"))
     unit_from = F.when(F.col("unit").isNull() | (F.col("unit") == ""), F.col("unit_to")) \
         .otherwise(F.col("unit"))
@@ -76,7 +79,7 @@ def classify_arrivals(arrivals: DataFrame, registry: DataFrame) -> DataFrame:
             .when(F.isnan("value"), F.lit("non_numeric"))
             .when(~finite(F.col("value")), F.lit("non_finite"))
             .when(F.col("converted").isNull(), F.lit("bad_unit")))
-    return rows.withColumn("code", code).repartition("tenant_id", "machine_id", "ts")
+    return rows.withColumn("code", code)
 
 
 def _ranked_candidates(classified: DataFrame) -> DataFrame:
