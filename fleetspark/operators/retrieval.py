@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.documents import Corpus, chunk_postings, tokens
-from fleetspark.operators.risk import Evidence, failure_modes_of
+from fleetspark.operators.risk import Evidence
 from fleetspark.operators.settings import tenant_calibration
 from fleetspark.sources import Tables
 

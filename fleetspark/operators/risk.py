@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators.detect import Detection
 from fleetspark.operators.fleet import fleet_trend, machine_health, trend_floor
-from fleetspark.operators.maintenance import (FAILURE_MODES, failure_mode_rates, maintenance_clean,
-                                              reference_clean)
+from fleetspark.operators.maintenance import failure_mode_rates, maintenance_clean, reference_clean
 from fleetspark.operators.settings import tenant_calibration
 from fleetspark.sources import Tables
 
