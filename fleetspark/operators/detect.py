@@ -353,3 +353,25 @@ def machine_hourly_summary_at(spark, root: str) -> DataFrame:
 def sensor_hourly_at(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     return sensor_hourly(readings_accept(t.sensor_readings, t.sensor_registry))
+
+
+def sensor_coverage(accepted: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per (machine, rule sensor): readings, the machine's timestamps, their ratio, first and last reading.
+
+    A sensor missing at some machine timestamps leaves those ranks empty in its
+    baseline; this shows how often that happens.  Two aggregations with partial
+    aggregation, joined on (tenant, machine).
+    """
+    rows = rule_readings(accepted, rules)
+    per_machine = rows.select(*TM, "ts").distinct().groupBy(*TM).agg(F.count(F.lit(1)).alias("machine_timestamps"))
+    per_sensor = rows.groupBy(*TM, "sensor_name").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    j = per_sensor.join(per_machine, TM)
+    return j.select(*TM, "sensor_name", "readings", "machine_timestamps",
+                    (F.col("readings") / F.col("machine_timestamps")).alias("coverage"), "first_ts", "last_ts")
+
+
+def sensor_coverage_at(spark, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sensor_coverage(readings_accept(t.sensor_readings, t.sensor_registry),
+                           rules_table(t.sensor_registry, t.tenant_settings))

@@ -285,3 +285,11 @@ SENSOR_HOURLY_SQL = DETECTION_CTES + """
 SELECT tenant_id, machine_id, sensor_name, date_trunc('hour', ts) AS window_start, avg(value) AS avg_value,
   min(value) AS min_value, max(value) AS max_value, count(*) AS reading_count
 FROM accepted GROUP BY ALL"""
+
+SENSOR_COVERAGE_SQL = DETECTION_CTES + """
+SELECT s.tenant_id, s.machine_id, s.sensor_name, s.readings, m.machine_timestamps,
+  s.readings / m.machine_timestamps AS coverage, s.first_ts, s.last_ts
+FROM (SELECT tenant_id, machine_id, sensor_name, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts
+      FROM rule_rows GROUP BY ALL) s
+JOIN (SELECT tenant_id, machine_id, count(DISTINCT ts) AS machine_timestamps FROM rule_rows GROUP BY ALL) m
+  USING (tenant_id, machine_id)"""

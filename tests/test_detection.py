@@ -19,6 +19,7 @@ CASES = [
     ("machine_anomalies", detect.machine_anomalies_at, q.MACHINE_ANOMALIES_SQL),
     ("machine_hourly_summary", detect.machine_hourly_summary_at, q.MACHINE_HOURLY_SUMMARY_SQL),
     ("sensor_hourly", detect.sensor_hourly_at, q.SENSOR_HOURLY_SQL),
+    ("sensor_coverage", detect.sensor_coverage_at, q.SENSOR_COVERAGE_SQL),
 ]
 
 
