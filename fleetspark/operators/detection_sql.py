@@ -11,7 +11,7 @@ DETECTION_CTES = r"""
 WITH
 settings_valid AS (
   SELECT tenant_id, updated_at, CAST(config AS JSON) AS cfg FROM tenant_settings
-  WHERE json_valid(config) AND json_type(CAST(config AS JSON)) = 'OBJECT'
+  WHERE CASE WHEN json_valid(config) THEN json_type(CAST(config AS JSON)) = 'OBJECT' ELSE false END
 ),
 settings_kv AS (
   SELECT tenant_id, updated_at, k AS key, json_extract(cfg, '$."' || k || '"') AS val

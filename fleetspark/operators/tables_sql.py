@@ -122,3 +122,37 @@ SELECT child_table, tenant_id, machine_id, count(*) AS child_rows FROM (
   UNION ALL SELECT 'maintenance', tenant_id, trim(machine_id) FROM maintenance_log) c
 WHERE NOT EXISTS (SELECT 1 FROM machines m WHERE m.tenant_id = c.tenant_id AND m.machine_id = c.machine_id)
 GROUP BY ALL"""
+
+_TS_TEXT = ("strftime({c}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({c}) % 1000000 <> 0 "
+            "THEN '.' || lpad(CAST(epoch_us({c}) % 1000000 AS VARCHAR), 6, '0') ELSE '' END")
+
+DUPLICATE_KEY_GROUPS_SQL = (
+    "WITH full_rows AS (\n"
+    "  SELECT 'sensor_readings' AS table_name, [tenant_id, machine_id, sensor_name, " + _TS_TEXT.format(c="ts")
+    + "] AS key_values, n FROM (SELECT *, count(*) AS n FROM sensor_readings GROUP BY ALL)\n"
+    "  UNION ALL SELECT 'telemetry', [tenant_id, machine_id, " + _TS_TEXT.format(c="ts") + "], n\n"
+    "    FROM (SELECT *, count(*) AS n FROM telemetry GROUP BY ALL)\n"
+    "  UNION ALL SELECT 'maintenance_log', [tenant_id, machine_id, event_date, event_type], n\n"
+    "    FROM (SELECT *, count(*) AS n FROM maintenance_log GROUP BY ALL)\n"
+    "  UNION ALL SELECT 'machines', [tenant_id, machine_id], n FROM (SELECT *, count(*) AS n FROM machines GROUP BY ALL))\n"
+    "SELECT table_name, key_values, sum(n)::BIGINT AS rows, count(*) AS distinct_rows FROM full_rows\n"
+    "GROUP BY table_name, key_values HAVING sum(n) > 1")
+
+DOMAIN_VIOLATIONS_SQL = r"""
+WITH reg AS (SELECT DISTINCT ON (tenant_id, sensor_name) * FROM sensor_registry)
+SELECT 'sensor_registry' AS table_name, 'name_pattern' AS rule, tenant_id, sensor_name AS ref, sensor_name AS value
+FROM reg WHERE NOT regexp_full_match(sensor_name, '[a-z][a-z0-9_]{0,63}')
+UNION ALL SELECT 'sensor_registry', 'min_le_max', tenant_id, sensor_name,
+  CAST(normal_min AS VARCHAR) || ' > ' || CAST(normal_max AS VARCHAR)
+FROM reg WHERE normal_min IS NOT NULL AND normal_max IS NOT NULL AND normal_min > normal_max
+UNION ALL SELECT 'sensor_registry', 'z_positive', tenant_id, sensor_name, CAST(z_score_threshold AS VARCHAR)
+FROM reg WHERE z_score_threshold IS NOT NULL AND z_score_threshold <= 0
+UNION ALL SELECT 'machines', 'type_domain', tenant_id, machine_id, type
+FROM machines WHERE type IS NOT NULL AND type NOT IN ('L', 'M', 'H')
+UNION ALL SELECT DISTINCT 'tenant_settings', 'json_object', tenant_id, strftime(updated_at, '%Y-%m-%d %H:%M:%S'), config
+FROM tenant_settings WHERE NOT CASE WHEN json_valid(config) THEN json_type(CAST(config AS JSON)) = 'OBJECT' ELSE false END
+UNION ALL SELECT t, 'tenant_pattern', tenant_id, NULL, tenant_id FROM (
+  SELECT DISTINCT 'sensor_registry' AS t, tenant_id FROM sensor_registry
+  UNION SELECT DISTINCT 'machines', tenant_id FROM machines
+  UNION SELECT DISTINCT 'tenant_settings', tenant_id FROM tenant_settings)
+WHERE NOT regexp_full_match(tenant_id, '[a-z0-9][a-z0-9_-]{0,47}')"""
