@@ -303,8 +303,12 @@ class Detection:
     def scores(self) -> DataFrame:
         """Per-timestamp scores; written once per run since summary and anomalies both read them."""
         if self._scores is None:
-            frame = score_frame(self.accepted, self.rules, self.pack, self.machines)
-            self._scores = materialize(frame) if self.materialized else frame
+            if self.materialized:
+                # ranks and values both read the accepted readings: compute them once
+                frame = score_frame(materialize(self.accepted), self.rules, self.pack, self.machines)
+                self._scores = materialize(frame)
+            else:
+                self._scores = score_frame(self.accepted, self.rules, self.pack, self.machines)
         return self._scores
 
     @property
