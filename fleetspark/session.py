@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -92,17 +93,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``fleetspark`` importable in Python workers (for pandas UDF stages).
 
-    The package is zipped once per application into the shared checkpoint folder
-    and added with ``addPyFile``, the standard way to ship Python code to executors.
+    The package is zipped once per application beside the Spark driver, and
+    ``addPyFile`` serves it to every executor, late-coming ones included; no
+    shared folder is involved.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(ensure_checkpoint_dir(spark), "pyfiles", app)
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="fleetspark-code-")
     archive = shutil.make_archive(os.path.join(target, "fleetspark"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="fleetspark")
     spark.sparkContext.addPyFile(archive)
