@@ -18,7 +18,7 @@ from fleetspark.session import materialize
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity lies beyond that of trusted text."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
-    return quality.classify(docs, labels.where("quality = 1")).where("accepted").select(docs.columns)
+    return quality.classify(docs, labels.where("quality = 1")).where("accepted").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,15 +26,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without an id, in groups where none has one, stay once per distinct text.
     """
-    grouped = similarity.near_duplicates(docs).where("component_id is null or doc_id = component_id")
-    once = F.when(F.col("component_id").isNull(), F.xxhash64("text"))
-    return grouped.withColumn("_once", once).dropDuplicates(["component_id", "_once"]).select(docs.columns)
+    grouped = similarity.near_duplicates(docs).where("component_id is null or document.doc_id = component_id")
+    once = F.when(F.col("component_id").isNull(), F.xxhash64("document.text"))
+    return grouped.withColumn("_once", once).dropDuplicates(["component_id", "_once"]).select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    return contamination.find_contamination(docs, benchmark).where("not contaminated").select(docs.columns)
+    return contamination.find_contamination(docs, benchmark).where("not contaminated").select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

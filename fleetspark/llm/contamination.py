@@ -57,11 +57,12 @@ def phrase_matches(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
-    """Add ``n_words``, ``n_hit`` (words inside a benchmark window), ``items`` and ``contaminated``.
+    """Each row as ``document``, with ``n_words``, ``n_hit`` (words inside a benchmark window), ``items`` and ``contaminated``.
 
     A document is contaminated when at least a twentieth of its words are hit.
     """
-    keyed = docs.withColumn("text_hash", F.xxhash64("text")).withColumn("w", words(F.col("text")))
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"),
+                        words(F.col("text")).alias("w"))
     places = phrase_matches(keyed.select("doc_id", "text_hash", "w"), benchmark_windows(benchmark, size))
     grouped = materialize(places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
                           .agg(F.sort_array(F.collect_list(F.struct("start", "window", "items"))).alias("places")))
@@ -81,7 +82,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) ->
     return (found.withColumn("n_words", F.size("w").cast("long")).withColumn("n_hit", hit)
             .withColumn("items", items)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
-            .drop("w", "text_hash", "places", "_id", "_hash"))
+            .select("document", "n_words", "n_hit", "items", "contaminated"))
 
 
 def document_contamination_at(spark: SparkSession, root: str) -> DataFrame:
@@ -89,5 +90,5 @@ def document_contamination_at(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "text")
     benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
     return find_contamination(docs, benchmark).select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")

@@ -113,7 +113,7 @@ def labelled_sample(labelled: DataFrame, max_rows: int = 4000, max_chars: int =
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``confident`` (score reaches the rejection level)."""
+    """Each row as ``document``, with ``lang_pred``, ``score`` (0 to 1) and ``confident`` (score reaches the rejection level)."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
@@ -133,7 +133,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
                 rows.append((m.languages[best], float(min(p[best], 1.0)), bool(p[best] >= m.reject_below)))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "confident"])
 
-    return docs.withColumn("_lang", predict(F.col(text_col))).select("*", "_lang.*").drop("_lang")
+    return (docs.select(F.struct("*").alias("document"), predict(F.col(text_col)).alias("found"))
+            .select("document", "found.*"))
 
 
 def document_languages_at(spark: SparkSession, root: str) -> DataFrame:
@@ -142,4 +143,5 @@ def document_languages_at(spark: SparkSession, root: str) -> DataFrame:
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     sample = labelled_sample(docs.where(~held).select("text", "lang"))
     model = fit(sample) if len(sample) else None
-    return identify(docs.select("doc_id", held.alias("held_out"), "text"), model).drop("text")
+    return identify(docs.select("doc_id", held.alias("held_out"), "text"), model).select(
+        "document.doc_id", "document.held_out", "lang_pred", "score", "confident")

@@ -71,31 +71,32 @@ def perplexity(docs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame, fl
 
 
 def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, margin: float = 2.0) -> DataFrame:
-    """Add ``perplexity`` and ``accepted``.
+    """Each row as ``document``, with ``perplexity`` and ``accepted``.
 
     Three quarters of the trusted texts are counted.  The others, new to the model, set the
     limit of each language: ``margin`` times the ``quantile`` of their perplexities.
     """
+    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", "lang", "text")
     trusted_ids = trusted_ids.select("doc_id").distinct()
     trusted = docs.join(trusted_ids, "doc_id", "left_semi")
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     scores = materialize(perplexity(docs, train(trusted.where(~held_out))))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    scored = hashed.join(scores.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_h"), "perplexity"),
-                         hashed["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_h")), "left")
+    scored = rows.join(scores.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_h"), "perplexity"),
+                       F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_h")), "left")
     known = (trusted.where(held_out).select("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
              .join(scores, ["doc_id", "text_hash"]))
     level = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000)) * margin
     limits = known.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(level.alias("_limit"))
     overall = known.agg(level.alias("_any")).first()["_any"]
     limit = F.coalesce("_limit", F.lit(overall).cast("double"))
-    return (scored.join(limits, F.col("lang") == F.col("_lang"), "left")
-            .withColumn("accepted", F.coalesce(F.col("perplexity") <= limit, F.lit(True)))
-            .drop("_hash", "_id", "_h", "_lang", "_limit"))
+    return (scored.join(limits, F.col("document.lang") == F.col("_lang"), "left")
+            .select("document", "perplexity", F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
 
 
 def document_quality_at(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "lang", "text")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
-    return classify(docs, labels.where("quality = 1")).select("doc_id", "lang", "perplexity", "accepted")
+    return classify(docs, labels.where("quality = 1")).select(
+        "document.doc_id", "document.lang", "perplexity", "accepted")

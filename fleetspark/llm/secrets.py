@@ -30,7 +30,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 _OUT, _BEGIN, _IN = 0, 1, 2
 
 Span = tuple[str, int, int]
@@ -65,10 +65,9 @@ def features(text: str, span: tuple[int, int], share: float) -> list[str]:
                       if re.search(p, token))
     turns = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:]))
     before = re.findall(r"[A-Za-z]+", text[max(0, start - 30):start])
-    after = text[end:end + 1]
     return ["bias", f"classes={classes}", f"length={min(len(token) // 8, 8)}",
             f"turns={min(8 * turns // len(token), 4)}", f"before={before[-1].lower() if before else ''}",
-            f"mark={text[start - 1:start] if start else ''}", f"after={after}", f"dense={share > 0.01}"]
+            f"dense={share > 0.01}"]
 
 
 class TokenField:

@@ -59,13 +59,13 @@ def communication_matrix(block_rows: list[int], shards: int, seed: int) -> list[
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Add ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
+    """Each row as ``document``, with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     The rows are written once with their row number, so that a lost executor can't
     change what was dealt.  Spark's driver holds one count per block of a million rows.
     """
     spark = rows.sparkSession
-    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    stored = materialize(rows.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")))
     block = F.shiftright("_row", BLOCK_BITS)
     counts = stored.groupBy(block.alias("b")).count().orderBy("b").collect()
     matrix = communication_matrix([r["count"] for r in counts], shards, seed)
@@ -98,5 +98,5 @@ def document_shards_at(spark: SparkSession, root: str) -> DataFrame:
     rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"))
     return shuffle_into_shards(rows, 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        "document.*", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

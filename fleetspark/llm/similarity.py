@@ -196,21 +196,24 @@ def set_components(sets: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` of the near-duplicate group."""
+    """Each row as ``document``, with ``n_shingles`` and ``component_id``.
+
+    The latter is the smallest ``doc_id`` of the near-duplicate group.
+    """
     ship_package(docs.sparkSession)
-    rows = docs.withColumn("_set", set_identity("text")).select("*", "_set.*").drop("_set")
+    rows = (docs.select(F.struct("*").alias("document"), set_identity("text").alias("found"))
+            .select("document", "found.*"))
     sets = materialize(rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
-                       .agg(F.min("doc_id").alias("first_id"), F.min("text").alias("text")))
+                       .agg(F.min("document.doc_id").alias("first_id"), F.min("document.text").alias("text")))
     labels = set_components(sets)
     placed = sets.select("set_id", "first_id").join(labels, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
     smallest = placed.groupBy("c").agg(F.min("first_id").alias("component_id"))
     found = materialize(placed.join(smallest, "c").select("set_id", "component_id"))
-    return (rows.join(found, "set_id", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-                        .otherwise(F.col("component_id"))).drop("set_id"))
+    group = F.when(F.col("n_shingles") == 0, F.col("document.doc_id")).otherwise(F.col("component_id"))
+    return rows.join(found, "set_id", "left").select("document", "n_shingles", group.alias("component_id"))
 
 
 def document_groups_at(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "text")
-    return near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+    return near_duplicates(docs).select("document.doc_id", "n_shingles", "component_id")
