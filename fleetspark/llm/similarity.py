@@ -29,6 +29,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from fleetspark.session import materialize, ship_package
 
 SHINGLE = 5
+STAR_ROUNDS = 2
 BUCKETS = 1 << 18  # width of the table that tells rare shingles from common ones
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -141,11 +142,19 @@ def _index(sets: DataFrame) -> DataFrame:
     shared = sets.sparkSession.sparkContext.broadcast((counts, 4 * counts.mean() + 8))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, common_from = shared.value
         for batch in batches:
-            for set_id, n, text in zip(batch["set_id"], batch["n_shingles"], batch["text"]):
-                yield pd.DataFrame({"key": index_keys(shingles(text), *shared.value), "set_id": set_id, "n": n})
+            keys, odd = [np.zeros(0, dtype=np.int64)], []
+            for text in batch["text"]:
+                s = shingles(text)
+                keys.append(index_keys(s, counts, common_from))
+                odd.append(int((counts[(s % np.uint64(BUCKETS)).astype(np.int64)] < common_from).sum()))
+            times = [len(k) for k in keys[1:]]
+            yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.repeat(batch["set_id"].to_numpy(), times),
+                                "n": np.repeat(batch["n_shingles"].to_numpy(), times), "odd": np.repeat(odd, times)})
 
-    return sets.select("set_id", "n_shingles", "text").mapInPandas(run, "key long, set_id long, n long")
+    return materialize(sets.select("set_id", "n_shingles", "text")
+                       .mapInPandas(run, "key long, set_id long, n long, odd long"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -173,24 +182,27 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def set_components(sets: DataFrame) -> DataFrame:
     """Components (``set_id``, ``c``) of all linked sets among distinct ``sets``."""
-    index = _index(sets)
-    busy = index.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    index = materialize(index.join(busy, "key"))
     fits = "10 * least(n, m) >= 8 * greatest(n, m)"
-    sizes = sets.select(F.col("set_id").alias("b"), F.col("n_shingles").alias("m"))
-    stars = index.select("set_id", "n", F.explode(F.array("low", "high")).alias("b")).where("set_id <> b").select(
-        F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")).distinct()
-    stars = stars.join(sizes, "b").join(sizes.select(F.col("b").alias("a"), F.col("m").alias("n")), "a").where(fits)
-    links = _verified(stars.select("a", "b"), sets)
-    labels = connected(links)
+    index = _index(sets).withColumn("c", F.col("set_id"))
+    links = None
+    for _ in range(STAR_ROUNDS):
+        # The centre of a key is the set with the fewest rare shingles: of many edited copies, the plainest.
+        centre = F.min(F.struct("odd", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d")))
+        centres = (index.groupBy("key").agg(centre.alias("s"), F.min("c").alias("c1"), F.max("c").alias("c2"))
+                   .where("c1 <> c2").select("key", "s.b", "s.m", "s.d"))
+        index = materialize(index.join(centres, "key"))
+        pairs = index.where("c <> d").where(fits).select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b"))
+        found = _verified(pairs, sets)
+        links = found if links is None else links.union(found)
+        labels = connected(links)
+        # A centre has met all sets of its key and is done there.
+        index = (index.where("set_id <> b").select("key", "set_id", "n", "odd").join(labels, "set_id", "left")
+                 .withColumn("c", F.coalesce("c", "set_id")))
     # What the stars left apart: pairs under one key whose sets lie in different components.
-    placed = (index.join(labels, "set_id", "left").select("key", "set_id", "n", "low", "high",
-                                                           F.coalesce("c", "set_id").alias("c")))
-    mixed = placed.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 <> c2").select("key")
-    apart = materialize(placed.join(mixed, "key", "left_semi"))
+    mixed = index.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 <> c2").select("key")
+    apart = materialize(index.join(mixed, "key", "left_semi"))
     other = apart.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    rest = (apart.join(other, "key").where("set_id > b and c <> d").where(fits)
-            .where("set_id not in (low, high) and b not in (low, high)"))
+    rest = apart.join(other, "key").where("set_id > b and c <> d").where(fits)
     more = _verified(rest.select(F.col("set_id").alias("a"), "b"), sets)
     return labels if more.isEmpty() else connected(links.union(more))
 
