@@ -61,12 +61,18 @@ def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
     return materialize(seen), materialize(contexts.select("before", "backoff")), materialize(units), floor
 
 
+def _small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a table of at most ``rows`` rows; a larger one is joined shard by shard."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def perplexity(docs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame, float]) -> DataFrame:
     """One row per distinct ``doc_id`` and text hash with units: its ``perplexity``."""
     seen, contexts, units, floor = model
     rows = bigrams(docs, F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     p = F.coalesce("p", F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p_unit", F.lit(floor)))
-    return (rows.join(seen, ["before", "unit"], "left").join(contexts, "before", "left").join(units, "unit", "left")
+    return (rows.join(_small(seen), ["before", "unit"], "left").join(_small(contexts), "before", "left")
+            .join(_small(units), "unit", "left")
             .groupBy("doc_id", "text_hash").agg(F.exp(-F.avg(F.log(p))).alias("perplexity")))
 
 
