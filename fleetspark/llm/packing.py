@@ -11,18 +11,23 @@ each on their own; an empty table gives an empty result.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetspark.session import ship_package
 
 PIECES_PER_ROUND = 1 << 18  # pieces held in memory at a time; full rounds waste next to nothing
+KNOWN_WORDS = 1 << 18  # words whose ids are kept for reuse at a time
+_BLANK = re.compile(r"[ \n\t]+")
 _COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
             "sequence_id long, offset long")
 
@@ -73,11 +78,33 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return window, offset, used
 
 
-def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+class WordEncoder:
+    """Token ids of whole texts, with the ids of words between blanks kept for reuse.
+
+    Right for tokenizers that drop white space and never look across it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, list[int]] = {}
+
+    def __call__(self, text: str) -> list[int]:
+        words = _BLANK.split(text)
+        new = list({w for w in words if w not in self.known})
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, list(set(words))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
+        self.known.update((w, e.ids) for w, e in zip(new, found))
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+
+
+def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1,
+         by_word: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts, its window and its offset there.
 
-    ``tokenizer_json`` is the content of a tokenizer file.  Each partition packs its own
-    documents, so nothing is shuffled.
+    ``tokenizer_json`` is the content of a tokenizer file; ``by_word`` says that it drops
+    white space and never looks across it, which makes encoding much cheaper.  Each
+    partition packs its own documents, so nothing is shuffled.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -85,11 +112,10 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        words = WordEncoder(tokenizer)
         first = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
 
@@ -104,7 +130,8 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+                text = text or ""
+                ids = words(text) if by_word else tokenizer.encode(text, add_special_tokens=False).ids
                 ids = np.array([*ids, end_id], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     part = ids[start:start + capacity]
@@ -121,7 +148,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pack with the word-level BPE vocabulary found in the folder TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        return pack(docs, f.read())
+        return pack(docs, f.read(), by_word=True)
 
 
 def packed_documents_at(spark: SparkSession, root: str) -> DataFrame:
