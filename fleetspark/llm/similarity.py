@@ -1,13 +1,15 @@
 """Near-duplicate groups by an exact Jaccard join on word shingles.
 
-A text's set holds its distinct shingles as 64-bit hashes.  Equal sets are merged first.
+A text's set holds its distinct shingles as 64-bit hashes.  Equal texts are merged first.
 For the rest, each set's shingles are ordered from rare to common and a prefix is indexed:
 rare shingles one by one, common ones in pairs within hashed classes.  The prefix is longer
 than usual by one shingle per class, so two sets that are similar enough share a rare
 shingle or, by the pigeonhole principle, a pair.  Sets that meet are verified in full.
 
-Sets that share an index key are first compared with one of them, twice over.  Then only
-pairs that these links haven't joined are compared, so no link between groups is lost.
+Sets that share an index key are first compared with one of them, the key's centre, twice
+over.  A set starts with the plainest of its centres and meets the others only where that
+leaves them apart.  Then all pairs that these links haven't joined are compared, so no link
+between groups is lost.
 
 Defined cases: a text without words has an empty set and is linked with nothing; a shorter
 text than one shingle counts as one; repeated rows fall into one group; a group without
@@ -16,7 +18,6 @@ any ``doc_id`` has a null ``component_id``; an empty table gives an empty result
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 
@@ -24,12 +25,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from fleetspark.session import materialize, ship_package
 
 SHINGLE = 5
 STAR_ROUNDS = 2
+SKETCH_WORDS = 16
 BUCKETS = 1 << 18  # width of the table that tells rare shingles from common ones
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,20 +70,23 @@ def size_edges(largest: int) -> list[int]:
     return edges
 
 
-def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float) -> np.ndarray:
+def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float, smaller: bool = False) -> np.ndarray:
     """Keys under which a set is indexed; sets of similarity 0.8 or more share one.
 
-    Different sets of fewer than four shingles can't be that similar.
+    The ``smaller`` set of such a pair has eight ninths of its shingles in the other, so
+    the keys of a shorter prefix are enough on its side.
+    Sets of fewer than four shingles are that similar only if they are equal.
     """
     if len(s) < 4:
-        return np.zeros(0, dtype=np.int64)
+        return _mixed(s.sum(keepdims=True)).view(np.int64) if len(s) else np.zeros(0, dtype=np.int64)
     weight = counts[(s % np.uint64(BUCKETS)).astype(np.int64)]
     order = np.lexsort((s, weight))
     s, common = s[order], weight[order] >= common_from
     edges, keys = size_edges(len(s)), []
     for band in (len(edges) - 2, len(edges) - 1):
         classes = max(1, edges[band] // 16)
-        prefix = len(s) - (8 * len(s) + 9) // 10 + classes + 1
+        shared = (8 * len(s) + 8) // 9 if smaller else (8 * len(s) + 9) // 10
+        prefix = len(s) - shared + classes + 1
         head, many = s[:prefix], common[:prefix]
         keys.append(head[~many])
         often = head[many]
@@ -97,15 +102,20 @@ def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float) -> np.ndar
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
-@F.pandas_udf(StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType())]))
-def set_identity(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def parity_sketch(s: np.ndarray) -> np.ndarray:
+    """Per class of hashes, whether an odd number of them is in the set, as bits of 64-bit words.
+
+    Two sketches differ in no more bits than their sets have unshared shingles.
+    """
+    odd = np.bincount((s >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+@F.pandas_udf(StructType([StructField("n_shingles", LongType()), StructField("sketch", ArrayType(LongType()))]))
+def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for text in batch:
-            s = shingles(text)
-            digest = hashlib.blake2b(s.tobytes(), digest_size=8).digest()
-            rows.append((len(s), int.from_bytes(digest, "little", signed=True)))
-        yield pd.DataFrame(rows, columns=["n_shingles", "set_id"])
+        sets = [shingles(text) for text in batch]
+        yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "sketch": [parity_sketch(s) for s in sets]})
 
 
 @F.pandas_udf(BooleanType())
@@ -127,7 +137,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total += np.bincount((shingles(text) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                np.add.at(total, (shingles(text) % np.uint64(BUCKETS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
@@ -144,17 +154,19 @@ def _index(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts, common_from = shared.value
         for batch in batches:
-            keys, odd = [np.zeros(0, dtype=np.int64)], []
+            keys, odd, short = [np.zeros(0, dtype=np.int64)], [], [np.zeros(0, dtype=bool)]
             for text in batch["text"]:
                 s = shingles(text)
                 keys.append(index_keys(s, counts, common_from))
+                short.append(np.isin(keys[-1], index_keys(s, counts, common_from, smaller=True)))
                 odd.append(int((counts[(s % np.uint64(BUCKETS)).astype(np.int64)] < common_from).sum()))
             times = [len(k) for k in keys[1:]]
             yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.repeat(batch["set_id"].to_numpy(), times),
-                                "n": np.repeat(batch["n_shingles"].to_numpy(), times), "odd": np.repeat(odd, times)})
+                                "n": np.repeat(batch["n_shingles"].to_numpy(), times), "odd": np.repeat(odd, times),
+                                "short": np.concatenate(short)})
 
     return materialize(sets.select("set_id", "n_shingles", "text")
-                       .mapInPandas(run, "key long, set_id long, n long, odd long"))
+                       .mapInPandas(run, "key long, set_id long, n long, odd long, short boolean"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -180,6 +192,13 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        .where(texts_similar("text_a", "text_b")).select("a", "b"))
 
 
+def _in_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) whose sets the links found so far leave in different components."""
+    left, right = (labels.select(F.col("set_id").alias(side), F.col("c").alias(f"c_{side}")) for side in "ab")
+    return (pairs.join(left, "a", "left").join(right, "b", "left")
+            .where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
+
+
 def set_components(sets: DataFrame) -> DataFrame:
     """Components (``set_id``, ``c``) of all linked sets among distinct ``sets``."""
     fits = "10 * least(n, m) >= 8 * greatest(n, m)"
@@ -189,21 +208,29 @@ def set_components(sets: DataFrame) -> DataFrame:
         # The centre of a key is the set with the fewest rare shingles: of many edited copies, the plainest.
         centre = F.min(F.struct("odd", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d")))
         centres = (index.groupBy("key").agg(centre.alias("s"), F.min("c").alias("c1"), F.max("c").alias("c2"))
-                   .where("c1 <> c2").select("key", "s.b", "s.m", "s.d"))
+                   .where("c1 <> c2").select("key", "s.b", "s.m", "s.d", F.col("s.odd").alias("plain")))
         index = materialize(index.join(centres, "key"))
-        pairs = index.where("c <> d").where(fits).select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b"))
-        found = _verified(pairs, sets)
+        pairs = materialize(index.where("c <> d").where(fits).select(F.col("set_id").alias("a"), "b", "plain").distinct())
+        first = pairs.groupBy("a").agg(F.min(F.struct("plain", "b")).alias("s")).select("a", "s.b")
+        found = _verified(first, sets)
         links = found if links is None else links.union(found)
+        others = _in_components(pairs.join(first, ["a", "b"], "left_anti"), connected(links))
+        links = links.union(_verified(others, sets))
         labels = connected(links)
         # A centre has met all sets of its key and is done there.
-        index = (index.where("set_id <> b").select("key", "set_id", "n", "odd").join(labels, "set_id", "left")
+        index = (index.where("set_id <> b").select("key", "set_id", "n", "odd", "short").join(labels, "set_id", "left")
                  .withColumn("c", F.coalesce("c", "set_id")))
     # What the stars left apart: pairs under one key whose sets lie in different components.
     mixed = index.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 <> c2").select("key")
-    apart = materialize(index.join(mixed, "key", "left_semi"))
-    other = apart.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"))
-    rest = apart.join(other, "key").where("set_id > b and c <> d").where(fits)
-    more = _verified(rest.select(F.col("set_id").alias("a"), "b"), sets)
+    apart = materialize(index.join(mixed, "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"))
+    other = apart.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"),
+                         F.col("sketch").alias("other_sketch"))
+    # Sets of similarity 0.8 have at most a ninth of their shingles unshared; most pairs fail that by their sketches.
+    unshared = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
+                   for i in range(SKETCH_WORDS))
+    rest = (apart.where("short").join(other, "key").where("n <= m and c <> d").where(fits)
+            .where(9 * unshared <= F.col("n") + F.col("m")))
+    more = _verified(rest.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")), sets)
     return labels if more.isEmpty() else connected(links.union(more))
 
 
@@ -213,16 +240,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     The latter is the smallest ``doc_id`` of the near-duplicate group.
     """
     ship_package(docs.sparkSession)
-    rows = (docs.select(F.struct("*").alias("document"), set_identity("text").alias("found"))
-            .select("document", "found.*"))
-    sets = materialize(rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
-                       .agg(F.min("document.doc_id").alias("first_id"), F.min("document.text").alias("text")))
-    labels = set_components(sets)
-    placed = sets.select("set_id", "first_id").join(labels, "set_id", "left").withColumn("c", F.coalesce("c", "set_id"))
+    sets = materialize(docs.groupBy(F.xxhash64("text").alias("set_id"))
+                       .agg(F.min("doc_id").alias("first_id"), F.min("text").alias("text"))
+                       .select("*", described("text").alias("found")).select("set_id", "first_id", "text", "found.*"))
+    labels = set_components(sets.where("n_shingles > 0"))
+    placed = (sets.select("set_id", "n_shingles", "first_id").join(labels, "set_id", "left")
+              .withColumn("c", F.coalesce("c", "set_id")))
     smallest = placed.groupBy("c").agg(F.min("first_id").alias("component_id"))
-    found = materialize(placed.join(smallest, "c").select("set_id", "component_id"))
+    found = materialize(placed.join(smallest, "c").select("set_id", "n_shingles", "component_id"))
     group = F.when(F.col("n_shingles") == 0, F.col("document.doc_id")).otherwise(F.col("component_id"))
-    return rows.join(found, "set_id", "left").select("document", "n_shingles", group.alias("component_id"))
+    return (docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("set_id"))
+            .join(found, "set_id", "left").select("document", "n_shingles", group.alias("component_id")))
 
 
 def document_groups_at(spark: SparkSession, root: str) -> DataFrame:
