@@ -7,6 +7,7 @@ anchored regular expression that states exactly what is accepted.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +68,10 @@ def strftime_regex(fmt: str) -> str:
             i += 1
     out.append("$")
     return "".join(out)
+
+
+def utc_timestamp(value: str | dt.datetime) -> Column:
+    """A timestamp literal; a date without a zone is UTC, whatever zone the machine is in."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))

@@ -14,7 +14,7 @@ Scale notes
   block computes exact baselines alone.  Every tenant has its own N, yet one
   window node serves all of them: the order key is the in-block rank times
   W = floor(M / N) and the frame is RANGE BETWEEN M PRECEDING AND 1 PRECEDING,
-  which covers exactly ranks r-N .. r-1 whenever N*N <= M (M = 2**40).
+  which covers exactly ranks r-N .. r-1 whenever N*N <= M (M = 2**48).
 * Scores aggregate by (machine, hour, ts) with map-side partial aggregation; the
   hourly summary reuses that hour-keyed partitioning.
 """
@@ -33,8 +33,8 @@ from fleetspark.operators.settings import pack_thresholds, rules_table
 from fleetspark.session import materialize
 from fleetspark.sources import Tables
 
-FRAME_SPAN = 1 << 40          # M: frame width in scaled order units
-MAX_WINDOW_N = 1 << 20        # N*N must not exceed FRAME_SPAN
+FRAME_SPAN = 1 << 48          # M: frame width in scaled order units
+MAX_WINDOW_N = 1 << 24        # N*N must not exceed FRAME_SPAN
 MIN_BLOCK_RANKS = 1 << 14     # smallest rank block per (machine, sensor)
 BLOCK_FACTOR = 16             # a block holds at least 16*N ranks, so the halo adds <= 1/16
 STD_GUARD = 0.01              # deviations at or below this never produce a z-score
@@ -90,15 +90,15 @@ def timestamp_ranks(rows: DataFrame) -> DataFrame:
             .select(*TM, "ts", (F.col("_offset") + F.col("_in_hour")).cast("long").alias("rank")))
 
 
-def _trailing_stats(ranked: DataFrame, method: str = "prefix") -> DataFrame:
+def _trailing_stats(ranked: DataFrame) -> DataFrame:
     """Add baseline_mean / baseline_std / baseline_count over ranks r-N .. r-1 per sensor.
 
-    ``method="frame"`` evaluates a sliding RANGE frame (cost grows with N);
-    ``method="prefix"`` subtracts two growing frames (everything up to r-1 minus
-    everything up to r-N-1) of count, sum and sum of squares, centred on the
-    block's first value, so each row costs O(1) whatever N is.
+    Every window is summed afresh, so an extreme reading changes only the windows that
+    hold it.  With N = 0 (or less) the baseline is empty.
     """
-    n = F.col("window_n").cast("long")
+    wanted = F.col("window_n").cast("long")
+    n = (F.when(wanted > MAX_WINDOW_N, F.raise_error(F.lit(f"rolling windows hold {MAX_WINDOW_N} readings at most")))
+         .otherwise(F.greatest(wanted, F.lit(1))).cast("long"))
     block = F.greatest(n * BLOCK_FACTOR, F.lit(MIN_BLOCK_RANKS).cast("long"))
     home = F.floor((F.col("rank") - 1) / block)
     in_halo = F.pmod(F.col("rank") - 1, block) >= block - n
@@ -107,39 +107,12 @@ def _trailing_stats(ranked: DataFrame, method: str = "prefix") -> DataFrame:
         .otherwise(F.array(F.struct(home.alias("_blk"), F.lit(False).alias("_halo"))))
     spread = ranked.select("*", F.inline(copies))
     scale = F.floor(F.lit(FRAME_SPAN) / n)
-    spread = spread.withColumn(
-        "_ord", (F.col("rank") - F.col("_blk") * block + n) * scale)
-    part = Window.partitionBy(*TM, "sensor_name", "_blk").orderBy("_ord")
-    if method == "frame":
-        w = part.rangeBetween(-FRAME_SPAN, -1)
-        stats = spread.select(
-            "*",
-            F.avg("value").over(w).alias("baseline_mean"),
-            F.stddev_samp("value").over(w).alias("baseline_std"),
-            F.count("value").over(w).alias("baseline_count"),
-        )
-    else:
-        upto_prev = part.rangeBetween(Window.unboundedPreceding, -1)
-        upto_edge = part.rangeBetween(Window.unboundedPreceding, -(FRAME_SPAN + 1))
-        first = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        spread = spread.withColumn("_c", F.first("value", ignorenulls=True).over(first))
-        x = F.col("value") - F.col("_c")
-        sums = spread.select(
-            "*",
-            F.count("value").over(upto_prev).alias("_n1"), F.sum(x).over(upto_prev).alias("_s1"),
-            F.sum(x * x).over(upto_prev).alias("_q1"),
-            F.count("value").over(upto_edge).alias("_n0"), F.sum(x).over(upto_edge).alias("_s0"),
-            F.sum(x * x).over(upto_edge).alias("_q0"))
-        cnt = F.col("_n1") - F.col("_n0")
-        s1 = F.coalesce(F.col("_s1"), F.lit(0.0)) - F.coalesce(F.col("_s0"), F.lit(0.0))
-        q1 = F.coalesce(F.col("_q1"), F.lit(0.0)) - F.coalesce(F.col("_q0"), F.lit(0.0))
-        var = F.greatest((q1 - s1 * s1 / cnt) / (cnt - 1), F.lit(0.0))
-        stats = sums.select(
-            "*",
-            F.when(cnt > 0, F.col("_c") + s1 / cnt).alias("baseline_mean"),
-            F.when(cnt > 1, F.sqrt(var)).alias("baseline_std"),
-            cnt.cast("long").alias("baseline_count"),
-        ).drop("_c", "_n1", "_s1", "_q1", "_n0", "_s0", "_q0")
+    spread = spread.withColumn("_ord", (F.col("rank") - F.col("_blk") * block + n) * scale)
+    w = Window.partitionBy(*TM, "sensor_name", "_blk").orderBy("_ord").rangeBetween(-FRAME_SPAN, -1)
+    value = F.when(wanted > 0, F.col("value"))
+    stats = spread.select("*", F.avg(value).over(w).alias("baseline_mean"),
+                          F.stddev_samp(value).over(w).alias("baseline_std"),
+                          F.count(value).over(w).alias("baseline_count"))
     return stats.where(~F.col("_halo")).drop("_blk", "_halo", "_ord")
 
 

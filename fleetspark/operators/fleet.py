@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.functions.parse import utc_timestamp
 from fleetspark.operators.detect import Detection
 from fleetspark.operators.readings import readings_accept
 from fleetspark.sources import Tables
@@ -21,12 +22,6 @@ from fleetspark.sources import Tables
 TM = ["tenant_id", "machine_id"]
 
 
-def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp")
-
-
 def top_per_machine(df: DataFrame, order: list, limit: int | None, rank_col: str = "rank") -> DataFrame:
     """Rows ranked per (tenant, machine) by ``order``; keep rank <= limit (all when None)."""
     ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*TM).orderBy(*order)))
@@ -43,9 +38,9 @@ def machine_list(machines_current: DataFrame, accepted: DataFrame) -> DataFrame:
 def summary_history(summary: DataFrame, since=None, until=None, limit: int = 168) -> DataFrame:
     rows = summary
     if since is not None:
-        rows = rows.where(F.col("window_start") >= _ts(since))
+        rows = rows.where(F.col("window_start") >= utc_timestamp(since))
     if until is not None:
-        rows = rows.where(F.col("window_start") <= _ts(until))
+        rows = rows.where(F.col("window_start") <= utc_timestamp(until))
     return top_per_machine(rows, [F.col("window_start").desc()], limit)
 
 
@@ -61,7 +56,7 @@ def anomaly_history(anomalies: DataFrame, since=None, severity: str | None = Non
                     limit: int = 100) -> DataFrame:
     rows = anomalies
     if since is not None:
-        rows = rows.where(F.col("detected_at") >= _ts(since))
+        rows = rows.where(F.col("detected_at") >= utc_timestamp(since))
     if severity is not None:
         rows = rows.where(F.col("severity") == severity)
     return top_per_machine(rows, [F.col("detected_at").desc()], limit)
@@ -96,7 +91,7 @@ def fleet_recent_high(summary: DataFrame, anomalies: DataFrame, windows: int = 2
 
 
 def inspection_ranking(anomalies: DataFrame, since="2026-02-23T00:00:00", top_n: int = 5) -> DataFrame:
-    per = (anomalies.where(F.col("detected_at") >= _ts(since)).groupBy(*TM).agg(
+    per = (anomalies.where(F.col("detected_at") >= utc_timestamp(since)).groupBy(*TM).agg(
         F.count(F.lit(1)).alias("anomaly_count"),
         F.count_if(F.col("severity") == "HIGH").alias("high_count"),
         F.max("detected_at").alias("latest_detected_at")))
@@ -111,9 +106,9 @@ def readings_history(accepted: DataFrame, sensor_name: str | None = None, since=
     if sensor_name is not None:
         rows = rows.where(F.col("sensor_name") == sensor_name)
     if since is not None:
-        rows = rows.where(F.col("ts") >= _ts(since))
+        rows = rows.where(F.col("ts") >= utc_timestamp(since))
     if until is not None:
-        rows = rows.where(F.col("ts") <= _ts(until))
+        rows = rows.where(F.col("ts") <= utc_timestamp(until))
     return top_per_machine(rows, [F.col("ts").desc(), F.col("sensor_name")], limit)
 
 

@@ -53,9 +53,10 @@ def _tile_topk(k: int, floor: float, same_label: bool):
                 mask &= qg["label"].to_numpy()[:, None] == cg["label"].to_numpy()[None, :]
             sims = np.where(mask, sims, -np.inf)
             take = min(k, sims.shape[1])
-            idx = np.argpartition(-sims, take - 1, axis=1)[:, :take]
+            least = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
             for r in range(len(qid)):
-                for c in idx[r]:
+                near = np.flatnonzero(sims[r] >= least[r])
+                for c in near[np.lexsort((cid[near], -sims[r, near]))[:take]]:
                     if np.isfinite(sims[r, c]):
                         out.append((int(qid[r]), int(cid[c]), float(sims[r, c])))
         if not out:

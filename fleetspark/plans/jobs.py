@@ -14,12 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.functions.parse import utc_timestamp
 from fleetspark.operators.detect import Detection
 from fleetspark.operators.documents import Corpus, chunk_stats, docs_by_type, manifest_diff
 from fleetspark.operators.maintenance import maintenance_clean, maintenance_quarantine, reference_clean
 from fleetspark.operators.readings import readings_accept, readings_rejects
 from fleetspark.operators.telemetry import TelemetryRun, ingest_quality_checks, telemetry_drop_report
-from fleetspark.plans.storage import output_dir, replace_tenant, with_month, write_table
+from fleetspark.plans.storage import output_dir, overwrite_partitions, replace_tenant, with_month, write_table
 from fleetspark.sources import Tables
 
 TENANT_MONTH = ["tenant_id", "month"]
@@ -60,7 +61,7 @@ def tenant_replace(spark: SparkSession, t: Tables, tenant: str = "brightwater-pu
     """Reload one tenant's hourly summary rows in a shared table, other tenants untouched."""
     from fleetspark.operators.readings import readings_accept_with_arrival
     accepted = readings_accept_with_arrival(t.sensor_readings, t.sensor_registry)
-    old = Detection(accepted.where(F.col("received_at") < F.lit(before).cast("timestamp")).drop("received_at"),
+    old = Detection(accepted.where(F.col("received_at") < utc_timestamp(before)).drop("received_at"),
                     t.sensor_registry, t.tenant_settings, t.machines).summary
     path = output_dir(spark, "shared_summary", out_root)
     write_table(old, path, ["tenant_id"], ["machine_id", "window_start"])
@@ -98,7 +99,10 @@ def telemetry_batch_run(spark: SparkSession, t: Tables, enforce: bool = False,
 
 
 def document_ingest(spark: SparkSession, t: Tables, force: bool = False, out_root: str | None = None) -> DataFrame:
-    """Parse, diff, gate, chunk and write chunks and the new manifest of every unblocked tenant."""
+    """Parse, diff, gate, chunk and write chunks and the new manifest of every unblocked tenant.
+
+    What a blocked tenant had stored before stays as it is.
+    """
     corpus = Corpus(t.maint_docs)
     diff = manifest_diff(corpus.valid, t.doc_manifest)
     blocked = diff.where(F.col("blocked")).select("tenant_id").distinct()
@@ -109,11 +113,12 @@ def document_ingest(spark: SparkSession, t: Tables, force: bool = False, out_roo
     write_table(corpus.parsed.where(F.col("problem").isNotNull()).select("path", "tenant_id", "doc_id", "problem"),
                 os.path.join(base, "invalid_documents"))
     write_table(diff, os.path.join(base, "manifest_diff"))
-    write_table(chunks, os.path.join(base, "chunks"), ["tenant_id"], fmt="json")
+    overwrite_partitions(chunks, os.path.join(base, "chunks"), ["tenant_id"], fmt="json")
     write_table(chunk_stats(chunks), os.path.join(base, "chunk_stats"))
     write_table(docs_by_type(allowed, chunks), os.path.join(base, "docs_by_type"))
-    path = write_table(manifest, os.path.join(base, "manifest"), ["tenant_id"])
-    return spark.read.parquet(path).select("tenant_id", "doc_id", "content_hash", "version")
+    path = overwrite_partitions(manifest, os.path.join(base, "manifest"), ["tenant_id"])
+    stored = spark.read.schema(manifest.schema).parquet(path).select(*manifest.columns)
+    return stored.join(allowed.select("tenant_id").distinct(), "tenant_id", "left_semi")
 
 
 # --- entry points over a folder of input tables -------------------------------------------

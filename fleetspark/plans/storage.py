@@ -25,11 +25,16 @@ def with_month(df: DataFrame, ts_col: str) -> DataFrame:
     return df.withColumn("month", F.trunc(F.col(ts_col).cast("date"), "month"))
 
 
+def spread_by(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Bring rows of one partition together; adaptive execution splits large ones over several tasks."""
+    return df.hint("rebalance", *columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None, fmt: str = "parquet") -> str:
     """Overwrite a whole table (rerun replaces, never appends)."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = spread_by(df, partition_by)
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -40,13 +45,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
-                         sort_within: list[str] | None = None) -> str:
+                         sort_within: list[str] | None = None, fmt: str = "parquet") -> str:
     """Replace only the partitions present in ``df``; others stay untouched."""
-    out = df.repartition(*partition_by)
+    out = spread_by(df, partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+     .partitionBy(*partition_by).format(fmt).save(path))
     return path
 
 
