@@ -26,9 +26,11 @@ from tokenizers import Tokenizer
 from fleetspark.session import ship_package
 
 PIECES_PER_ROUND = 1 << 18  # pieces held in memory at a time; full rounds waste next to nothing
+TOKENS_PER_ROUND = 1 << 24  # and their tokens, four bytes each
+ROWS_PER_BATCH = 1 << 11
 KNOWN_WORDS = 1 << 18  # words whose ids are kept for reuse at a time
 _BLANK = re.compile(r"[ \n\t]+")
-_COLUMNS = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+_COLUMNS = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
             "sequence_id long, offset long")
 
 
@@ -100,7 +102,7 @@ class WordEncoder:
 
 def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1,
          by_word: bool = False) -> DataFrame:
-    """One row per piece of a document: where it starts, its window and its offset there.
+    """One row per piece of a document: its token ids, where it starts, its window and its offset there.
 
     ``tokenizer_json`` is the content of a tokenizer file; ``by_word`` says that it drops
     white space and never looks across it, which makes encoding much cheaper.  Each
@@ -118,29 +120,31 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
         words = WordEncoder(tokenizer)
         first = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
+        held = 0
 
-        def flush() -> pd.DataFrame:
-            nonlocal first, pieces
-            out = pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        def flush() -> Iterator[pd.DataFrame]:
+            nonlocal first, pieces, held
+            out = pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
             window, offset, used = best_fit_decreasing(out["length"].to_numpy(np.int64), capacity)
             out["doc_id"] = out["doc_id"].astype("Int64")
             out["sequence_id"], out["offset"] = window + first, offset
-            first, pieces = first + used, []
-            return out
+            first, pieces, held = first + used, [], 0
+            for at in range(0, len(out), ROWS_PER_BATCH):
+                yield out.iloc[at:at + ROWS_PER_BATCH]
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""
                 ids = words(text) if by_word else tokenizer.encode(text, add_special_tokens=False).ids
-                ids = np.array([*ids, end_id], dtype="<u4")
+                ids = np.array([*ids, end_id], dtype=np.int32)
                 for start in range(0, len(ids), capacity):
                     part = ids[start:start + capacity]
-                    pieces.append((None if doc_id is None else int(doc_id), start, len(part),
-                                   zlib.crc32(part.tobytes()), len(ids)))
-                if len(pieces) >= PIECES_PER_ROUND:
-                    yield flush()
+                    pieces.append((None if doc_id is None else int(doc_id), start, len(part), part, len(ids)))
+                held += len(ids)
+                if len(pieces) >= PIECES_PER_ROUND or held >= TOKENS_PER_ROUND:
+                    yield from flush()
         if pieces:
-            yield flush()
+            yield from flush()
 
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, _COLUMNS)
 
@@ -152,5 +156,12 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 
 
 def packed_documents_at(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into windows of 2048 tokens."""
-    return pack_documents(spark.read.parquet(os.path.join(root, "documents.parquet")))
+    """All documents packed into windows of 2048 tokens, with a checksum in place of each piece's ids."""
+    ship_package(spark)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return pd.Series([zlib.crc32(np.asarray(piece, dtype="<u4").tobytes()) for piece in ids], dtype="int64")
+
+    pieces = pack_documents(spark.read.parquet(os.path.join(root, "documents.parquet")))
+    return pieces.withColumn("ids", checksum("ids")).withColumnRenamed("ids", "ids_crc32")
