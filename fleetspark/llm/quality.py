@@ -6,8 +6,9 @@ tables keyed by n-gram; documents meet them in joins.  A document is rejected wh
 perplexity lies beyond the range of trusted text in its language.
 
 Defined cases: a text without units (null, empty, white space) has null perplexity and is
-kept; a language without trusted text uses the range of all trusted text; without any
-trusted text everything is kept; repeated rows get equal results.
+kept; so is all text in a language without trusted text, whose units the model can't know;
+a null language, or one whose trusted texts were all counted, uses the range of all trusted
+text; without any trusted text everything is kept; repeated rows get equal results.
 """
 
 from __future__ import annotations
@@ -90,12 +91,13 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, ma
     scores = materialize(perplexity(docs, train(trusted.where(~held_out))))
     scored = rows.join(scores.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_h"), "perplexity"),
                        F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_h")), "left")
-    known = (trusted.where(held_out).select("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
+    known = (trusted.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), held_out.alias("held_out"))
              .join(scores, ["doc_id", "text_hash"]))
-    level = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000)) * margin
-    limits = known.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(level.alias("_limit"))
-    overall = known.agg(level.alias("_any")).first()["_any"]
-    limit = F.coalesce("_limit", F.lit(overall).cast("double"))
+    level = F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), F.lit(quantile), F.lit(10000)) * margin
+    overall = F.lit(known.agg(level.alias("_any")).first()["_any"]).cast("double")
+    limits = (known.where("lang is not null").groupBy(F.col("lang").alias("_lang"))
+              .agg(F.coalesce(level, overall).alias("_limit")))
+    limit = F.when(F.col("document.lang").isNull(), overall).otherwise(F.col("_limit"))
     return (scored.join(limits, F.col("document.lang") == F.col("_lang"), "left")
             .select("document", "perplexity", F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
 
