@@ -2,7 +2,9 @@
 
 Each paragraph earns points for its length and its commas and passes them up to the
 elements around it, halved at every level and discounted by the share of its text that is
-link text.  The best container is kept, with those of its siblings that score well too.
+link text.  The best container is kept, with those of its siblings that score well too, what
+stands between them and the heading above.  An article or main element around the best
+container takes its place, so that headings and short sections beside it stay.
 
 Defined cases: null html, or a page without text, gives an empty text; unclosed and stray
 tags are tolerated; repeated pages are extracted each on their own.
@@ -35,6 +37,7 @@ CHROME = set("head title nav footer aside form button select iframe object menu
 FURNITURE = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                 "consent disqus footer header masthead menu nav navbar navigation newsletter notice popup promo "
                 "related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol "
                 "p pre section table ul".split())
 
@@ -106,13 +109,26 @@ def _blocks(page: str) -> list[tuple[Node, str, float]]:
     return out
 
 
+def _outermost(node: Node | None, tag: str) -> Node | None:
+    found = None
+    while node:
+        found, node = node if node.tag == tag else found, node.up
+    return found
+
+
+def _is_inside(node: Node | None, top: Node | None) -> bool:
+    while node and node is not top:
+        node = node.up
+    return node is not None
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line feeds."""
     blocks = _blocks(page or "")
     containers: list[Node] = []
     for holder, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
-        up = holder.up if holder.tag in ("p", "li", "pre", "td", "h1", "h2", "h3", "h4", "h5", "h6") else holder
+        up = holder.up if holder.tag in HEADINGS or holder.tag in ("p", "li", "pre", "td") else holder
         while up and points > 0.01:
             up.score += points
             containers.append(up)
@@ -120,17 +136,25 @@ def main_text(page: str | None) -> str:
     if not containers:
         return ""
     best = max(containers, key=lambda n: n.score)
-    while best.up and best.tag in ("p", "li", "ul", "ol", "dl", "table", "tbody", "tr", "td", "blockquote"):
+    best = _outermost(best, "article") or _outermost(best, "main") or best
+    while best.up and best.tag in ("p", "li", "ul", "ol", "dl", "table", "tbody", "tr", "td", "blockquote", "section"):
         best = best.up
     kept = []
-    for holder, text, linked in blocks:
+    for i, (holder, text, linked) in enumerate(blocks):
         node = holder
         while node and node is not best and node.up is not best.up:
             node = node.up
         if node is best or (node and best.up and (node.score >= max(best.score / 5, 3)
                                                   or (node.tag == "p" and linked < 0.25 and len(text) > 80))):
-            kept.append(text)
-    return "\n".join(kept)
+            kept.append(i)
+    first, chosen = kept[0], set(kept)
+    above = first
+    while above and blocks[above - 1][0].tag not in HEADINGS and _is_inside(blocks[above - 1][0], best.up):
+        above -= 1
+    while above and blocks[above - 1][0].tag in HEADINGS and _is_inside(blocks[above - 1][0], best.up):
+        above, first = above - 1, above - 1
+    return "\n".join(text for i, (_, text, linked) in enumerate(blocks)
+                     if i in chosen or (first <= i < kept[-1] and linked < 0.5))
 
 
 def extract(pages: DataFrame) -> DataFrame:
