@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.session import ship_package
@@ -101,14 +101,22 @@ def fit(rows: pd.DataFrame, dim: int = 16, epochs: int = 12, rate: float = 2.0,
     return LanguageModel(languages, table, bias, temperature, level)
 
 
-def labelled_sample(labelled: DataFrame, max_rows: int = 4000, max_chars: int = 20000) -> pd.DataFrame:
-    """At most ``max_rows`` labelled rows for fitting, chosen by a hash of their text.
+def labelled_sample(labelled: DataFrame, max_rows: int = 20000, max_chars: int = 20000,
+                    max_each: int = 1000) -> pd.DataFrame:
+    """At most ``max_each`` distinct labelled texts of every language for fitting, chosen by a hash.
 
-    Texts over ``max_chars`` characters are passed over for fitting only.
+    With too many languages for ``max_rows``, each gives an even share.  Texts over
+    ``max_chars`` characters are passed over for fitting only.
     """
-    usable = labelled.where("lang is not null and text rlike '\\\\p{L}'").where(F.length("text") <= max_chars)
-    rows = (usable.select("text", "lang", F.xxhash64("text").alias("_order"))
-            .orderBy("_order", "text", "lang").limit(max_rows).collect())
+    usable = (labelled.where("lang is not null and text rlike '\\\\p{L}'").where(F.length("text") <= max_chars)
+              .select("text", "lang", F.xxhash64("text").alias("_order")))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("_order").alias("_size"))
+    # About twice the rows needed, so that little text is moved; the smallest hashes are always among them.
+    share = F.col("_order") / F.lit(2.0 ** 64) + 0.5
+    near = usable.join(F.broadcast(sizes), "lang").where(share * F.col("_size") <= 2 * max_each + 100)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text"))
+    rows = (near.select("text", "lang", "_order").distinct().withColumn("_rank", rank).where(F.col("_rank") <= max_each)
+            .orderBy("_rank", "lang").limit(max_rows).collect())
     return pd.DataFrame([(r.text, r.lang) for r in rows], columns=["text", "lang"])
 
 
