@@ -1,10 +1,10 @@
-"""Text embedding in batches with a supplied model, and dense retrieval over chunks.
+"""Text embeddings and dense retrieval over document chunks.
 
-``embed_texts`` runs any ``embed_fn(list[str]) -> list[vector]`` over Arrow
-batches of a DataFrame (``mapInPandas``), refusing a batch whose vector count
-differs from its text count.  ``hashing_embedder`` is a small deterministic
-model (signed feature hashing of lexical tokens, L2-normalised) usable when no
-trained model is at hand.
+``text_vectors`` embeds texts with a table of word vectors, by joins and sums alone.
+``embed_texts`` runs any other model, given as ``embed_fn(list[str]) -> list[vector]``, over
+Arrow batches and refuses a batch whose vector count differs from its text count;
+``hashing_embedder`` is such a model for when no word vectors are at hand.
+``nearest_passages`` ranks a tenant's chunks by cosine for each of its queries.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.documents import STOP_WORDS, Corpus
-from fleetspark.operators.retrieval import retrieval_evaluation
+from fleetspark.operators.retrieval import LexicalIndex
 from fleetspark.operators.settings import tenant_calibration
 from fleetspark.session import ship_package
 from fleetspark.sources import Tables
@@ -27,6 +27,8 @@ from fleetspark.sources import Tables
 EmbedFn = Callable[[Sequence[str]], Sequence[Sequence[float]]]
 DEFAULT_DIM = 64
 DENSE_FLOOR = 0.75
+DEFAULT_K = 5
+BLOCK_ROWS = 4096  # queries or passages in one tile
 _TOKEN = re.compile(r"[a-z0-9]+")
 _STOP = set(STOP_WORDS)
 
@@ -73,93 +75,129 @@ def embed_texts(df: DataFrame, text_col: str, keep: list[str], embed_fn: EmbedFn
     return df.select(*keep, text_col).mapInPandas(run, f"{fields}, embedding array<float>")
 
 
-def embed_corpus_and_questions(chunks: DataFrame, questions: DataFrame, embed_fn: EmbedFn) -> DataFrame:
+def unit(vector: Column) -> Column:
+    """The vector at length 1; null if it is null, zero or not finite."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    usable = (length > 0) & ~F.isnan(length) & (length != float("inf"))
+    return F.when(usable, F.transform(vector, lambda x: x / length))
+
+
+def word_directions(term_vectors: DataFrame) -> DataFrame:
+    """(word, direction): one unit vector per lower-cased term; of several spellings the lower-case one counts."""
+    word = F.lower("term")
+    usable = term_vectors.select("term", word.alias("word"), unit(F.col("vector").cast("array<double>"))
+                                 .alias("direction")).where(F.col("direction").isNotNull())
+    return usable.groupBy("word").agg(F.min_by("direction", F.struct(F.col("term") != F.col("word"), "term"))
+                                      .alias("direction"))
+
+
+def text_vectors(texts: DataFrame, key: list[str], text_col: str, term_vectors: DataFrame) -> DataFrame:
+    """``key`` columns plus ``embedding``: the sum of the directions of a text's words, at length 1.
+
+    ``key`` must be unique.  Stop words don't count; a text without known words has a null embedding.
+    """
+    words = word_directions(term_vectors)
+    size = words.agg(F.max(F.size("direction"))).first()[0] or 0
+    said = F.regexp_extract_all(F.lower(text_col), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
+    found = (texts.select(*key, F.explode(said).alias("word")).where(~F.col("word").isin(STOP_WORDS))
+             .join(words.where(F.size("direction") == size), "word"))
+    sums = found.groupBy(*key).agg(F.count("*").alias("_n"), *(F.sum(F.col("direction")[i]).alias(f"_{i}")
+                                                               for i in range(size)))
+    total = F.array(*(F.col(f"_{i}") for i in range(size))).cast("array<double>")
+    return texts.select(*key).join(sums.select(*key, unit(total).alias("embedding")), key, "left")
+
+
+def embed_corpus_and_questions(chunks: DataFrame, questions: DataFrame, term_vectors: DataFrame) -> DataFrame:
     """Embeddings of chunk index texts and question texts: (kind, tenant_id, item_id, embedding)."""
-    c = embed_texts(chunks.select("tenant_id", F.col("chunk_id").alias("item_id"), "index_text"),
-                    "index_text", ["tenant_id", "item_id"], embed_fn).withColumn("kind", F.lit("chunk"))
-    q = embed_texts(questions.select("tenant_id", F.col("question_id").cast("string").alias("item_id"), "question"),
-                    "question", ["tenant_id", "item_id"], embed_fn).withColumn("kind", F.lit("question"))
-    return c.unionByName(q).select("kind", "tenant_id", "item_id", "embedding")
+    key = ["kind", "tenant_id", "item_id"]
+    c = chunks.select(F.lit("chunk").alias("kind"), "tenant_id", F.col("chunk_id").alias("item_id"),
+                      F.col("index_text").alias("text"))
+    q = questions.select(F.lit("question").alias("kind"), "tenant_id",
+                         F.col("question_id").cast("string").alias("item_id"), F.col("question").alias("text"))
+    return text_vectors(c.unionByName(q), key, "text", term_vectors)
 
 
 def _tile(k: int, floor: float):
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        cols = {"tenant_id": [], "item_id": [], "chunk_id": [], "score": []}
-        if q.empty or c.empty:
-            return pd.DataFrame({"tenant_id": pd.Series([], dtype="object"), "item_id": pd.Series([], dtype="object"),
-                                 "chunk_id": pd.Series([], dtype="object"), "score": pd.Series([], dtype="float64")})
-        qm = np.vstack(q["embedding"].to_numpy()).astype(np.float64)
-        cm = np.vstack(c["embedding"].to_numpy()).astype(np.float64)
-        qn, cn = np.linalg.norm(qm, axis=1), np.linalg.norm(cm, axis=1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = (qm @ cm.T) / np.outer(qn, cn)
-        sims = np.where(np.isfinite(sims) & (sims >= floor), sims, -np.inf)
-        take = min(k, sims.shape[1])
-        idx = np.argpartition(-sims, take - 1, axis=1)[:, :take]
-        for r in range(len(q)):
-            for j in idx[r]:
-                if np.isfinite(sims[r, j]):
-                    cols["tenant_id"].append(q["tenant_id"].iloc[r])
-                    cols["item_id"].append(q["item_id"].iloc[r])
-                    cols["chunk_id"].append(c["item_id"].iloc[j])
-                    cols["score"].append(float(sims[r, j]))
-        return pd.DataFrame({"tenant_id": pd.Series(cols["tenant_id"], dtype="object"),
-                             "item_id": pd.Series(cols["item_id"], dtype="object"),
-                             "chunk_id": pd.Series(cols["chunk_id"], dtype="object"),
-                             "score": pd.Series(cols["score"], dtype="float64")})
+    def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or p.empty:
+            return pd.DataFrame({"tenant_id": [], "query_id": [], "chunk_id": [], "score": []})
+        scores = np.vstack(q["embedding"].to_numpy()) @ np.vstack(p["embedding"].to_numpy()).T
+        chunk, take = p["chunk_id"].to_numpy(), min(k, scores.shape[1])
+        least = np.maximum(-np.partition(-scores, take - 1, axis=1)[:, take - 1], floor)
+        row, column = np.nonzero(scores >= least[:, None])
+        found = pd.DataFrame({"tenant_id": q["tenant_id"].to_numpy()[row], "query_id": q["query_id"].to_numpy()[row],
+                              "chunk_id": chunk[column], "score": scores[row, column]})
+        best = found.sort_values(["score", "chunk_id"], ascending=[False, True], kind="stable")
+        return best.groupby("query_id", sort=False).head(k)
     return run
 
 
-def dense_topk(query_vecs: DataFrame, chunk_vecs: DataFrame, k: int = 5, floor: float = DENSE_FLOOR,
-               blocks: int = 4) -> DataFrame:
-    """Per query, the k most similar chunks of its own tenant (cosine, floor applied).
+def nearest_passages(queries: DataFrame, passages: DataFrame, k: int = DEFAULT_K, floor: float = DENSE_FLOOR,
+                     block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per query the k passages of its own tenant with the highest cosine: (query_id, tenant_id, rank, chunk_id, score).
 
-    Queries and chunks are tiled per tenant into ``blocks`` x ``blocks`` co-grouped
-    tasks scored with numpy; only each tile's top-k leaves the task.
+    ``queries`` has query_id, tenant_id and embedding, ``passages`` tenant_id, chunk_id and embedding, at length 1.
+    A tenant's queries and passages are cut into tiles of at most about ``block_rows`` each way, one task per tile,
+    and only a tile's best passages leave it.
+    """
+    q = queries.where(F.col("embedding").isNotNull()).select("query_id", "tenant_id", "embedding")
+    p = passages.where(F.col("embedding").isNotNull()).select("tenant_id", "chunk_id", "embedding")
+    blocks = F.ceil(F.count("*") / block_rows).cast("int")
+    grid = (q.groupBy("tenant_id").agg(blocks.alias("_across"))
+            .join(p.groupBy("tenant_id").agg(blocks.alias("_down")), "tenant_id"))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    q = q.join(grid, "tenant_id").select("tenant_id", "query_id", "embedding", every("_down").alias("_p"),
+                                         F.pmod(F.xxhash64("query_id"), "_across").alias("_q"))
+    p = p.join(grid, "tenant_id").select("tenant_id", "chunk_id", "embedding", every("_across").alias("_q"),
+                                         F.pmod(F.xxhash64("chunk_id"), "_down").alias("_p"))
+    tile = ["tenant_id", "_q", "_p"]
+    ship_package(queries.sparkSession)
+    kind = dict(queries.dtypes)["query_id"]
+    found = (q.groupBy(*tile).cogroup(p.groupBy(*tile))
+             .applyInPandas(_tile(k, floor), f"tenant_id string, query_id {kind}, chunk_id string, score double"))
+    best = Window.partitionBy("tenant_id", "query_id").orderBy(F.col("score").desc(), "chunk_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "tenant_id", "rank", "chunk_id", "score"))
+
+
+def retrieval_backend_compare(cases: DataFrame, chunks: DataFrame, calibration: DataFrame, term_vectors: DataFrame,
+                              k: int = DEFAULT_K, floor: float = DENSE_FLOOR) -> DataFrame:
+    """Per search case: at which rank lexical and dense search find the expected document, and whether high enough.
+
+    ``cases`` has case_id, tenant_id, query, expected_doc_id and within_top.  ``dense_regressed`` marks cases that
+    lexical search answers within the wanted top and dense search doesn't.
     """
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_o")
-    blk = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int")
-    q = query_vecs.select("tenant_id", "item_id", "embedding", blk.alias("_b"), others) \
-        .select(F.col("tenant_id").alias("tenant_id"), F.col("_b").alias("_qb"), F.col("_o").alias("_cb"),
-                F.col("item_id").alias("item_id"), F.col("embedding").alias("embedding"))
-    c = chunk_vecs.select("tenant_id", "item_id", "embedding", blk.alias("_b"), others) \
-        .select(F.col("tenant_id").alias("tenant_id"), F.col("_o").alias("_qb"), F.col("_b").alias("_cb"),
-                F.col("item_id").alias("item_id"), F.col("embedding").alias("embedding"))
-    key = ["tenant_id", "_qb", "_cb"]
-    ship_package(query_vecs.sparkSession)
-    tiles = (q.groupBy(*key).cogroup(c.groupBy(*key))
-             .applyInPandas(lambda a, b: _tile(k, floor)(a, b),
-                            "tenant_id string, item_id string, chunk_id string, score double"))
-    w = Window.partitionBy("tenant_id", "item_id").orderBy(F.col("score").desc(), F.col("chunk_id"))
-    return tiles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def retrieval_backend_compare(questions: DataFrame, chunks: DataFrame, calibration: DataFrame,
-                              embed_fn: EmbedFn, k: int = 5, floor: float = DENSE_FLOOR) -> DataFrame:
-    """Per evaluation case: lexical and dense rank of the expected document; dense regressions flagged."""
-    lexical = retrieval_evaluation(questions, chunks, calibration, k).select(
-        "question_id", "tenant_id", "expected_doc_id", F.col("rank").alias("lexical_rank"))
-    cases = questions.where(F.col("expected_doc_id").isNotNull())
-    vecs = embed_corpus_and_questions(chunks, cases, embed_fn)
-    hits = dense_topk(vecs.where(F.col("kind") == "question"), vecs.where(F.col("kind") == "chunk"), k, floor)
-    docs = chunks.select("tenant_id", "chunk_id", "doc_id")
-    dense = (hits.join(docs, ["tenant_id", "chunk_id"])
-             .select(F.col("item_id").cast("bigint").alias("question_id"), "rank", "doc_id"))
-    j = lexical.join(dense, "question_id", "left")
-    best = j.groupBy("question_id", "tenant_id", "expected_doc_id", "lexical_rank").agg(
-        F.min(F.when(F.col("doc_id") == F.col("expected_doc_id"), F.col("rank"))).cast("int").alias("dense_rank"))
-    lr, dr = F.col("lexical_rank"), F.col("dense_rank")
-    regressed = (lr.isNotNull() & (dr.isNull() | (dr > lr)))
-    return best.select("question_id", "tenant_id", "expected_doc_id", "lexical_rank", "dense_rank",
-                       regressed.alias("dense_regressed"))
+    queries = cases.select(F.col("case_id").alias("query_id"), "tenant_id", F.col("query").alias("text"))
+    lexical = LexicalIndex(chunks).search(queries, ["query_id"], calibration.select("tenant_id", "coverage_floor"), k)
+    passages = text_vectors(chunks, ["tenant_id", "chunk_id"], "index_text", term_vectors)
+    dense = nearest_passages(text_vectors(queries, ["tenant_id", "query_id"], "text", term_vectors), passages, k, floor)
+    dense = dense.join(chunks.select("tenant_id", "chunk_id", "doc_id"), ["tenant_id", "chunk_id"])
+    found = lexical.select("query_id", "doc_id", F.col("rank").alias("lexical"), F.lit(None).cast("int").alias("dense"))
+    found = found.unionByName(dense.select("query_id", "doc_id", F.lit(None).cast("int").alias("lexical"),
+                                           F.col("rank").alias("dense")))
+    ranks = found.groupBy(F.col("query_id").alias("case_id"), F.col("doc_id").alias("expected_doc_id")).agg(
+        F.min("lexical").alias("lexical_rank"), F.min("dense").alias("dense_rank"))
+
+    def high(rank: str) -> Column:
+        return F.coalesce(F.col(rank) <= F.col("within_top"), F.lit(False))
+
+    return (cases.join(ranks, ["case_id", "expected_doc_id"], "left")
+            .select("case_id", "tenant_id", "expected_doc_id", "within_top", "lexical_rank", "dense_rank",
+                    high("lexical_rank").alias("lexical_hit"), high("dense_rank").alias("dense_hit"),
+                    (high("lexical_rank") & ~high("dense_rank")).alias("dense_regressed")))
+
 
+# --- entry points over a folder of input tables -------------------------------------------
 
 def embed_texts_at(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return embed_corpus_and_questions(Corpus(t.maint_docs).chunks, t.questions, hashing_embedder())
+    return embed_corpus_and_questions(Corpus(t.maint_docs).chunks, t.questions, t.term_vectors)
 
 
 def retrieval_backend_compare_at(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return retrieval_backend_compare(t.questions, Corpus(t.maint_docs).chunks,
-                                     tenant_calibration(t.tenant_settings, t.sensor_registry), hashing_embedder())
+    return retrieval_backend_compare(t.relevance_cases, Corpus(t.maint_docs).chunks,
+                                     tenant_calibration(t.tenant_settings, t.sensor_registry), t.term_vectors)

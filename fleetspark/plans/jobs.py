@@ -20,10 +20,13 @@ from fleetspark.operators.documents import Corpus, chunk_stats, docs_by_type, ma
 from fleetspark.operators.maintenance import maintenance_clean, maintenance_quarantine, reference_clean
 from fleetspark.operators.readings import readings_accept, readings_rejects
 from fleetspark.operators.telemetry import TelemetryRun, ingest_quality_checks, telemetry_drop_report
-from fleetspark.plans.storage import output_dir, overwrite_partitions, replace_tenant, with_month, write_table
+from fleetspark.plans.storage import (output_dir, read_stored, replace_partitions, replace_tenant, with_month,
+                                      write_table)
 from fleetspark.sources import Tables
 
 TENANT_MONTH = ["tenant_id", "month"]
+CHUNK_SCHEMA = ("tenant_id string, chunk_id string, doc_id string, chunk_index int, section string, text string, "
+                "index_text string, citation string, doc_type string, failure_modes array<string>")
 
 
 class GateFailure(RuntimeError):
@@ -105,20 +108,27 @@ def document_ingest(spark: SparkSession, t: Tables, force: bool = False, out_roo
     """
     corpus = Corpus(t.maint_docs)
     diff = manifest_diff(corpus.valid, t.doc_manifest)
-    blocked = diff.where(F.col("blocked")).select("tenant_id").distinct()
-    allowed = corpus.valid if force else corpus.valid.join(blocked, "tenant_id", "left_anti")
-    chunks = corpus.chunks.join(allowed.select("tenant_id").distinct(), "tenant_id", "left_semi")
+    tenants = t.maint_docs.select("tenant_id").union(t.doc_manifest.select("tenant_id")).distinct()
+    if not force:
+        tenants = tenants.join(diff.where("blocked").select("tenant_id").distinct(), "tenant_id", "left_anti")
+    allowed = corpus.valid.join(tenants, "tenant_id", "left_semi")
+    chunks = corpus.chunks.join(tenants, "tenant_id", "left_semi")
     manifest = allowed.select("tenant_id", "doc_id", "content_hash", "version")
     base = output_dir(spark, "document_ingest", out_root)
     write_table(corpus.parsed.where(F.col("problem").isNotNull()).select("path", "tenant_id", "doc_id", "problem"),
                 os.path.join(base, "invalid_documents"))
     write_table(diff, os.path.join(base, "manifest_diff"))
-    overwrite_partitions(chunks, os.path.join(base, "chunks"), ["tenant_id"], fmt="json")
+    replace_partitions(chunks, tenants, os.path.join(base, "chunks"), ["tenant_id"], fmt="json")
     write_table(chunk_stats(chunks), os.path.join(base, "chunk_stats"))
     write_table(docs_by_type(allowed, chunks), os.path.join(base, "docs_by_type"))
-    path = overwrite_partitions(manifest, os.path.join(base, "manifest"), ["tenant_id"])
-    stored = spark.read.schema(manifest.schema).parquet(path).select(*manifest.columns)
-    return stored.join(allowed.select("tenant_id").distinct(), "tenant_id", "left_semi")
+    path = replace_partitions(manifest, tenants, os.path.join(base, "manifest"), ["tenant_id"])
+    return read_stored(spark, path, manifest.schema, ["tenant_id"]).join(tenants, "tenant_id", "left_semi")
+
+
+def saved_chunks(spark: SparkSession, out_root: str) -> DataFrame:
+    """The chunks that ``document_ingest`` saved under ``out_root``."""
+    return read_stored(spark, os.path.join(output_dir(spark, "document_ingest", out_root), "chunks"), CHUNK_SCHEMA,
+                       ["tenant_id"], fmt="json")
 
 
 # --- entry points over a folder of input tables -------------------------------------------

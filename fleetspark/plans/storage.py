@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetspark.session import scratch_root
 
@@ -20,6 +23,17 @@ def output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return os.path.join(root or os.path.join(scratch_root(spark), "tables"), name)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a store holds this path, asked through Spark's own file systems."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job that keeps its own store."""
+    return os.path.join(scratch_root(spark), "runs", name, uuid.uuid4().hex)
+
+
 def with_month(df: DataFrame, ts_col: str) -> DataFrame:
     """Add ``month`` = first day of the row's UTC month (the time partition column)."""
     return df.withColumn("month", F.trunc(F.col(ts_col).cast("date"), "month"))
@@ -55,12 +69,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     return path
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return path
+def replace_partitions(fresh: DataFrame, affected: DataFrame, path: str, partition_by: list[str],
+                       sort_within: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Replace every partition listed in ``affected`` by its rows in ``fresh``, in one job.
+
+    Spark stages the new files and swaps whole partitions in when all are written, so a
+    failed job leaves the old ones.  A partition without fresh rows keeps one row with
+    nothing but its partition values, which ``read_stored`` leaves out.
+    """
+    empty = affected.select(*partition_by).distinct().join(fresh.select(*partition_by).distinct(), partition_by,
+                                                           "left_anti")
+    return overwrite_partitions(fresh.unionByName(empty, allowMissingColumns=True), path, partition_by, sort_within, fmt)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, partition_by: list[str],
+                fmt: str = "parquet") -> DataFrame:
+    """A stored table with its declared types, without the rows that stand for empty partitions."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    data = [F.col(f.name).isNotNull() for f in schema.fields if f.name not in partition_by]
+    names = [f.name for f in schema.fields]
+    return spark.read.schema(schema).format(fmt).load(path).where(reduce(or_, data)).select(*names)
 
 
 def replace_tenant(spark: SparkSession, fresh: DataFrame, path: str, tenant: str,

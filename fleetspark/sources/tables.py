@@ -58,6 +58,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "questions": _schema(
         ("question_id", L), ("tenant_id", S), ("asked_at", TS), ("question", S),
         ("explicit_machine_id", S), ("expected_doc_id", S)),
+    "reports": _schema(
+        ("report_id", L), ("tenant_id", S), ("machine_id", S), ("created_at", TS), ("evidence", S),
+        ("what_changed", T.ArrayType(S)), ("summary", S), ("causes", T.ArrayType(S)), ("action", S),
+        ("limitations", S)),
+    "term_vectors": _schema(("term", S), ("vector", T.ArrayType(T.FloatType()))),
+    "mapping_drafts": _schema(("draft_id", L), ("tenant_id", S), ("submitted_at", TS), ("mapping", S)),
+    "relevance_cases": _schema(
+        ("case_id", L), ("tenant_id", S), ("query", S), ("expected_doc_id", S), ("within_top", I)),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I)),
 }
 
