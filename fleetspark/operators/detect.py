@@ -267,6 +267,12 @@ class Detection:
         other._scores = None
         return other
 
+    def scored(self, scores: DataFrame) -> "Detection":
+        """Outputs over scores that are already worked out."""
+        other = self.on(self.accepted)
+        other._scores = scores
+        return other
+
     @classmethod
     def from_tables(cls, t: Tables, materialized: bool = False) -> "Detection":
         accepted = readings_accept(t.sensor_readings, t.sensor_registry)

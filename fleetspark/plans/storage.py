@@ -69,6 +69,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
     return path
 
 
+def append_rows(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return path
+
+
 def replace_partitions(fresh: DataFrame, affected: DataFrame, path: str, partition_by: list[str],
                        sort_within: list[str] | None = None, fmt: str = "parquet") -> str:
     """Replace every partition listed in ``affected`` by its rows in ``fresh``, in one job.
