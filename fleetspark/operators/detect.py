@@ -9,12 +9,9 @@ Scale notes
 * Ranks: distinct machine timestamps are numbered within (machine, hour) and
   offset by a prefix sum of earlier hours, so no task ever holds a whole
   machine's history, however hot the machine.
-* Baseline: rows are cut into blocks of B ranks per (machine, sensor); each
-  block also receives the last N ranks of the previous block (a halo), so a
-  block computes exact baselines alone.  Every tenant has its own N, yet one
-  window node serves all of them: the order key is the in-block rank times
-  W = floor(M / N) and the frame is RANGE BETWEEN M PRECEDING AND 1 PRECEDING,
-  which covers exactly ranks r-N .. r-1 whenever N*N <= M (M = 2**48).
+* Baseline: ranks are cut into blocks of N, and a task takes a run of blocks of one (machine,
+  sensor) with the block before them, so no task holds a whole history.  Every tenant has its
+  own N, yet all share one plan.
 * Scores aggregate by (machine, hour, ts) with map-side partial aggregation; the
   hourly summary reuses that hour-keyed partitioning.
 """
@@ -33,10 +30,8 @@ from fleetspark.operators.settings import pack_thresholds, rules_table
 from fleetspark.session import materialize
 from fleetspark.sources import Tables
 
-FRAME_SPAN = 1 << 48          # M: frame width in scaled order units
-MAX_WINDOW_N = 1 << 24        # N*N must not exceed FRAME_SPAN
-MIN_BLOCK_RANKS = 1 << 14     # smallest rank block per (machine, sensor)
-BLOCK_FACTOR = 16             # a block holds at least 16*N ranks, so the halo adds <= 1/16
+MIN_TASK_RANKS = 1 << 14      # fewest ranks of a (machine, sensor) that are kept together
+TASK_BLOCKS = 16              # fewest blocks of N ranks, so that the extra block adds 1/16 at most
 STD_GUARD = 0.01              # deviations at or below this never produce a z-score
 
 # Reason texts of the physical rule pack, in report order.
@@ -93,35 +88,54 @@ def timestamp_ranks(rows: DataFrame) -> DataFrame:
 def _trailing_stats(ranked: DataFrame) -> DataFrame:
     """Add baseline_mean / baseline_std / baseline_count over ranks r-N .. r-1 per sensor.
 
-    Every window is summed afresh, so an extreme reading changes only the windows that
-    hold it.  With N = 0 (or less) the baseline is empty.
+    Ranks are cut into blocks of N, so that each window is the end of one block and the start
+    of the next.  Running moments from both ends of every block give the two parts, which are
+    merged without subtracting anything: a row costs the same whatever N is, and an extreme
+    reading changes only the windows that hold it.  With N = 0 (or less) the baseline is empty.
     """
-    wanted = F.col("window_n").cast("long")
-    n = (F.when(wanted > MAX_WINDOW_N, F.raise_error(F.lit(f"rolling windows hold {MAX_WINDOW_N} readings at most")))
-         .otherwise(F.greatest(wanted, F.lit(1))).cast("long"))
-    block = F.greatest(n * BLOCK_FACTOR, F.lit(MIN_BLOCK_RANKS).cast("long"))
-    home = F.floor((F.col("rank") - 1) / block)
-    in_halo = F.pmod(F.col("rank") - 1, block) >= block - n
-    copies = F.when(in_halo, F.array(F.struct(home.alias("_blk"), F.lit(False).alias("_halo")),
-                                     F.struct((home + 1).alias("_blk"), F.lit(True).alias("_halo"))))\
-        .otherwise(F.array(F.struct(home.alias("_blk"), F.lit(False).alias("_halo"))))
-    spread = ranked.select("*", F.inline(copies))
-    scale = F.floor(F.lit(FRAME_SPAN) / n)
-    spread = spread.withColumn("_ord", (F.col("rank") - F.col("_blk") * block + n) * scale)
-    w = Window.partitionBy(*TM, "sensor_name", "_blk").orderBy("_ord").rangeBetween(-FRAME_SPAN, -1)
-    value = F.when(wanted > 0, F.col("value"))
-    stats = spread.select("*", F.avg(value).over(w).alias("baseline_mean"),
-                          F.stddev_samp(value).over(w).alias("baseline_std"),
-                          F.count(value).over(w).alias("baseline_count"))
-    return stats.where(~F.col("_halo")).drop("_blk", "_halo", "_ord")
+    n = F.greatest(F.col("window_n").cast("long"), F.lit(1))
+    per_task = F.greatest(F.lit(TASK_BLOCKS), F.ceil(F.lit(MIN_TASK_RANKS) / n))  # blocks of N
+    step = F.floor((F.col("rank") - 1) / n)
+    blocks = ranked.withColumn("_step", step).withColumn("_at", F.pmod(F.col("rank") - 1, n))
+    home = F.floor(F.col("_step") / per_task)
+    last = F.pmod(F.col("_step") + 1, per_task) == 0
+    # A task's last block also goes to the next task, whose first block it precedes.
+    dealt = blocks.select("*", last.alias("_last"), F.posexplode(
+        F.when(last, F.array(home, home + 1)).otherwise(F.array(home))).alias("_copy", "_task"))
+    dealt = dealt.repartition(*TM, "sensor_name", "_task")
+
+    def part(offset: int, before: bool) -> Column:
+        return F.struct((F.col("_step") + offset).alias("_block"), F.lit(before).alias("_before"))
+
+    parts = (F.when(F.col("_copy") == 1, F.array(part(1, True))).when(F.col("_last"), F.array(part(0, False)))
+             .otherwise(F.array(part(0, False), part(1, True))))
+    rows = dealt.select("*", F.inline(parts))
+    block = Window.partitionBy(*TM, "sensor_name", "_task", "_block")
+    value = F.when(F.col("window_n") > 0, F.col("value"))
+
+    def moments(name: str, of: Column, over) -> list[Column]:
+        return [F.count(of).over(over).alias(f"_n{name}"), F.avg(of).over(over).alias(f"_mean{name}"),
+                F.var_pop(of).over(over).alias(f"_var{name}")]
+
+    ending = block.orderBy(F.col("_at").desc(), F.col("_before").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    starting = block.orderBy("_at", "_before").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(*ranked.columns, "_before", *moments("1", F.when(F.col("_before"), value), ending),
+                       *moments("2", F.when(~F.col("_before"), value), starting)).where(~F.col("_before"))
+    n1, n2, total = F.col("_n1"), F.col("_n2"), F.col("_n1") + F.col("_n2")
+    mean1, mean2 = F.coalesce("_mean1", "_mean2"), F.coalesce("_mean2", "_mean1")
+    squares = (F.coalesce(F.col("_var1") * n1, F.lit(0.0)) + F.coalesce(F.col("_var2") * n2, F.lit(0.0))
+               + (mean2 - mean1) * (mean2 - mean1) * n1 * n2 / total)
+    return rows.select(*ranked.columns,
+                       F.when(total > 0, mean1 * (n1 / total) + mean2 * (n2 / total)).alias("baseline_mean"),
+                       F.when(total > 1, F.sqrt(squares / (total - 1))).alias("baseline_std"),
+                       total.alias("baseline_count"))
 
 
 def baseline_frame(accepted: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule-sensor reading with its rank, rule columns and trailing statistics."""
-    rows = rule_readings(accepted, rules)
-    ranks = timestamp_ranks(rows)
-    ranked = rows.join(ranks, [*TM, "ts"])
-    return _trailing_stats(ranked)
+    rows = rule_readings(accepted, rules.select("tenant_id", "sensor_name", "window_n"))
+    ranked = rows.join(timestamp_ranks(rows), [*TM, "ts"])
+    return rule_readings(_trailing_stats(ranked).drop("window_n"), rules)
 
 
 def rolling_baseline(accepted: DataFrame, rules: DataFrame) -> DataFrame:

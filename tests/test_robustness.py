@@ -7,9 +7,11 @@ import os
 import statistics
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.functions.parse import utc_timestamp
+from fleetspark.operators import detect
 from fleetspark.operators.detect import _trailing_stats
 from fleetspark.operators.vectors import vector_topk
 from fleetspark.plans.storage import overwrite_partitions, write_table
@@ -28,6 +30,23 @@ def test_an_extreme_reading_changes_only_windows_that_hold_it(spark):
             assert abs(r.baseline_std - statistics.stdev(window)) < 1e-9
 
 
+def test_windows_of_any_length_match_plain_statistics(spark, monkeypatch):
+    monkeypatch.setattr(detect, "MIN_TASK_RANKS", 8)  # several tasks per sensor
+    monkeypatch.setattr(detect, "TASK_BLOCKS", 2)
+    lengths = {"a": 1, "b": 3, "c": 7, "d": 1 << 40}
+    readings = {r: (r * 37 % 11) / 7 for r in range(1, 90) if r % 5}  # the sensor is silent at every fifth time
+    rows = [("t", m, "s", r, v, n) for m, n in lengths.items() for r, v in readings.items()]
+    ranked = spark.createDataFrame(rows, "tenant_id string, machine_id string, sensor_name string, rank long, "
+                                         "value double, window_n long")
+    found = _trailing_stats(ranked).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        window = [v for at, v in readings.items() if r["rank"] - r.window_n <= at < r["rank"]]
+        assert r.baseline_count == len(window)
+        assert r.baseline_mean == (pytest.approx(statistics.mean(window)) if window else None)
+        assert r.baseline_std == (pytest.approx(statistics.stdev(window)) if len(window) > 1 else None)
+
+
 def test_dates_without_a_zone_are_utc(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
