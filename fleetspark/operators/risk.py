@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.operators.detect import Detection
+from fleetspark.operators.detect import Detection, severity
 from fleetspark.operators.fleet import fleet_trend, machine_health, trend_floor
 from fleetspark.operators.maintenance import failure_mode_rates, maintenance_clean, reference_clean
 from fleetspark.operators.settings import tenant_calibration
@@ -47,6 +47,16 @@ def anomaly_failure_modes(anomalies: DataFrame) -> DataFrame:
                             failure_modes_of(F.col("triggered_reasons")).alias("modes"))
 
 
+def risk_level(medium_event: Column) -> Column:
+    """HIGH, MEDIUM or LOW from ``status``, ``rate`` (null: too few windows), ``recent_high`` and a tenant's limits."""
+    alarming = F.coalesce(F.col("status") == "AT_RISK", F.lit(False)) | F.col("recent_high")
+    watched = F.coalesce(F.col("status") == "WATCH", F.lit(False)) | medium_event
+    return (F.when(alarming | (F.col("rate") >= F.col("sustained_high_rate")), F.lit("HIGH"))
+            .when(F.when(F.col("rate").isNull(), watched).otherwise(F.col("rate") >= F.col("sustained_medium_rate")),
+                  F.lit("MEDIUM"))
+            .otherwise(F.lit("LOW")))
+
+
 def fleet_risk(machines_current: DataFrame, summary: DataFrame, anomalies: DataFrame,
                calibration: DataFrame, windows: int = 24) -> DataFrame:
     machines = machines_current.select(*TM).unionByName(summary.select(*TM)).distinct()
@@ -68,19 +78,8 @@ def fleet_risk(machines_current: DataFrame, summary: DataFrame, anomalies: DataF
     rate = F.when((F.col("trend_rows") >= F.col("min_trend_windows")) & (F.col("trend_readings") > 0),
                   F.col("trend_anomalous") / F.col("trend_readings"))
     j = j.withColumn("rate", rate).withColumn("recent_high", F.coalesce(F.col("_high") > 0, F.lit(False)))
-    at_risk = F.coalesce(F.col("status") == "AT_RISK", F.lit(False))
-    watch = F.coalesce(F.col("status") == "WATCH", F.lit(False))
-    medium_event = F.coalesce(F.col("_medium") > 0, F.lit(False))
     no_evidence = F.col("status").isNull() & F.col("_has_anomalies").isNull()
-    risk = (F.when(no_evidence, F.lit("UNKNOWN"))
-            .when(F.col("rate").isNotNull(),
-                  F.when(at_risk | F.col("recent_high") | (F.col("rate") >= F.col("sustained_high_rate")),
-                         F.lit("HIGH"))
-                  .when(F.col("rate") >= F.col("sustained_medium_rate"), F.lit("MEDIUM"))
-                  .otherwise(F.lit("LOW")))
-            .when(at_risk | F.col("recent_high"), F.lit("HIGH"))
-            .when(watch | medium_event, F.lit("MEDIUM"))
-            .otherwise(F.lit("LOW")))
+    risk = F.when(no_evidence, F.lit("UNKNOWN")).otherwise(risk_level(F.coalesce(F.col("_medium") > 0, F.lit(False))))
     j = j.withColumn("risk_level", risk)
     order = F.lit(None).cast("int")
     for k, v in RISK_ORDER.items():
@@ -94,6 +93,41 @@ def fleet_risk(machines_current: DataFrame, summary: DataFrame, anomalies: DataF
                     (F.col("risk_level") != "LOW").alias("flagged"))
 
 
+def risk_replay(summary: DataFrame, calibration: DataFrame, maintenance: DataFrame, repair_days: int = 7,
+                windows: int = 24) -> DataFrame:
+    """Each machine's risk at the end of every day with a summary window, and whether a repair followed.
+
+    All days come from one pass: a day is judged from the ``windows`` hourly windows up to its last
+    one.  Every anomaly lies in one of them, so the highest score of an hour tells its worst event.
+    """
+    line = Window.partitionBy(*TM).orderBy("window_start")
+    trend = line.rowsBetween(1 - windows, 0)
+    day = F.to_date("window_start")
+    ends = summary.select(
+        *TM, day.alias("day"), F.lead(day).over(line).alias("_next"), F.col("health_status").alias("status"),
+        F.count("*").over(trend).alias("trend_rows"), F.sum("reading_count").over(trend).alias("trend_readings"),
+        F.sum("anomalous_reading_count").over(trend).alias("trend_anomalous"),
+        F.max("max_anomaly_score").over(trend).alias("_worst")).where("_next is null or _next > day")
+    limits = calibration.select("tenant_id", "min_trend_windows", "sustained_medium_rate", "sustained_high_rate")
+    judged = ends.join(F.broadcast(limits), "tenant_id", "left")
+    rate = F.when((F.col("trend_rows") >= F.col("min_trend_windows")) & (F.col("trend_readings") > 0),
+                  F.col("trend_anomalous") / F.col("trend_readings"))
+    judged = (judged.withColumn("rate", rate)
+              .withColumn("recent_high", F.coalesce(severity(F.col("_worst")) == "HIGH", F.lit(False))))
+    before = F.sequence(F.date_sub("event_date", repair_days), F.date_sub("event_date", 1))
+    repaired = (maintenance.where("event_type = 'corrective'").select(*TM, F.explode(before).alias("day")).distinct()
+                .withColumn("repaired", F.lit(True)))
+    return judged.join(repaired, [*TM, "day"], "left").select(
+        *TM, "day", risk_level(F.coalesce(severity(F.col("_worst")) == "MEDIUM", F.lit(False))).alias("risk_level"),
+        F.col("rate").alias("anomalous_rate"), "recent_high", F.coalesce("repaired", F.lit(False)).alias("repaired"))
+
+
+def repair_shares(replay: DataFrame) -> DataFrame:
+    """Per tenant and risk level: machine days, and the share of them that a repair followed."""
+    return replay.groupBy("tenant_id", "risk_level").agg(
+        F.count("*").alias("machine_days"), F.avg(F.col("repaired").cast("double")).alias("repaired_share"))
+
+
 def recent_vs_baseline(summary: DataFrame, sensor_hourly: DataFrame, recent: int = 24,
                        history: int = 168, min_windows: int = 48) -> DataFrame:
     defect = (sensor_hourly.where(F.col("sensor_name") == "defect_rate")

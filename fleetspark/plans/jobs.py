@@ -19,9 +19,11 @@ from fleetspark.operators.detect import Detection
 from fleetspark.operators.documents import Corpus, chunk_stats, docs_by_type, manifest_diff
 from fleetspark.operators.maintenance import maintenance_clean, maintenance_quarantine, reference_clean
 from fleetspark.operators.readings import readings_accept, readings_rejects
+from fleetspark.operators.risk import repair_shares, risk_replay
+from fleetspark.operators.settings import tenant_calibration
 from fleetspark.operators.telemetry import TelemetryRun, ingest_quality_checks, telemetry_drop_report
-from fleetspark.plans.storage import (output_dir, read_stored, replace_partitions, replace_tenant, with_month,
-                                      write_table)
+from fleetspark.plans.storage import (output_dir, read_stored, replace_partitions, replace_tenant, run_dir,
+                                      with_month, write_table)
 from fleetspark.sources import Tables
 
 TENANT_MONTH = ["tenant_id", "month"]
@@ -131,6 +133,17 @@ def saved_chunks(spark: SparkSession, out_root: str) -> DataFrame:
                        ["tenant_id"], fmt="json")
 
 
+def risk_replay_run(spark: SparkSession, t: Tables, repair_days: int = 7, out_root: str | None = None) -> DataFrame:
+    """Write every machine's risk of each past day, and how often repairs followed at each risk level."""
+    replay = risk_replay(Detection.from_tables(t).summary, tenant_calibration(t.tenant_settings, t.sensor_registry),
+                         maintenance_clean(t.maintenance_log), repair_days)
+    base = out_root or run_dir(spark, "risk_replay")
+    path = write_table(with_month(replay, "day"), os.path.join(base, "replay"), TENANT_MONTH, ["machine_id", "day"])
+    stored = spark.read.schema(with_month(replay, "day").schema).parquet(path).select(*replay.columns)
+    write_table(repair_shares(stored), os.path.join(base, "repair_shares"))
+    return stored
+
+
 # --- entry points over a folder of input tables -------------------------------------------
 
 def long_detect_run_at(spark, root: str) -> DataFrame:
@@ -151,3 +164,7 @@ def telemetry_batch_run_at(spark, root: str) -> DataFrame:
 
 def document_ingest_at(spark, root: str) -> DataFrame:
     return document_ingest(spark, Tables(spark, root))
+
+
+def risk_replay_at(spark, root: str) -> DataFrame:
+    return risk_replay_run(spark, Tables(spark, root))
