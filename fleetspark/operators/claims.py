@@ -1,9 +1,9 @@
-"""Claim check: every substantive number a report states must occur in its evidence.
+"""Claim check: every figure that a report states must occur in the evidence it was given.
 
-Numbers are multi-digit values or decimals (optionally with %), never part of a
-date, time or range; single digits are prose, not claims.  The evidence pool is
-every such number in the evidence serialised as JSON.  The report must also
-discuss exactly as many causes as the evidence identified.
+A text is read word by word.  A word is a figure if it is a number of two digits or more,
+perhaps with a sign before it and a unit after it.  Dates, times, ranges and ids are words of
+other shapes, and single digits count as prose.  Figures are compared by value, so 16.70 in
+a report is supported by 16.7.  The report must also discuss as many causes as were found.
 """
 
 from __future__ import annotations
@@ -11,32 +11,49 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Substantive number tokens: 2+ digits (optional decimals) or d.ddd, optional '%',
-# not adjacent to digits, dots, dashes, colons or slashes.
-NUMBER_TOKEN_PATTERN = r"(?<![\d.\-:/])(?:\d{2,}(?:\.\d+)?|\d\.\d+)%?(?![\d.\-:/])"
+from fleetspark.sources import Tables
 
+BETWEEN_WORDS = r"""[\s,;()\[\]{}"'“”„!?=≈~–—]+"""
+UNIT = r"(?:%|\p{L}*(?:/\p{L}+)?)"
+FIGURE = rf"^[+-]?(\d+(?:\.\d+)?){UNIT}[.:]*$"
 
-def numbers_in(text: Column) -> Column:
-    """Distinct number tokens of a text, '%' removed."""
-    toks = F.regexp_extract_all(text, F.lit(f"({NUMBER_TOKEN_PATTERN})"), F.lit(1))
-    return F.array_distinct(F.transform(toks, lambda t: F.regexp_replace(t, "%$", "")))
 
+def figures(text: Column, digits: int = 2) -> Column:
+    """Distinct figures written with so many digits at least, without zeros that don't change their value."""
+    in_groups = F.regexp_replace(text, r"(?<=\d),(?=\d{3}(?!\d))", "")
+    numbers = F.transform(F.split(in_groups, BETWEEN_WORDS), lambda word: F.regexp_extract(word, FIGURE, 1))
+    told = F.filter(numbers, lambda n: F.length(F.translate(n, ".", "")) >= digits)
+    plain = F.transform(told, lambda n: F.regexp_replace(F.regexp_replace(n, r"(\.\d*?)0+$", "$1"), r"^0+(?=\d)|\.$", ""))
+    return F.array_distinct(plain)
 
-def claim_check(reports: DataFrame) -> DataFrame:
-    """Per report: numbers stated, those missing from the evidence, and the cause-count verdict.
 
-    ``reports`` has ``tenant_id``, ``machine_id``, ``report`` (prose), ``cause_texts``
-    (array, one entry per cause discussed) and ``evidence`` (a struct or JSON
-    string) with an array field ``causes``.
+def evidence_figures(evidence: Column) -> Column:
+    """Figures anywhere in a JSON document, in its numbers as well as its texts."""
+    values = F.regexp_replace(evidence, r'"\s*:|,', " ")  # names end, and lists never group digits
+    return figures(values, digits=1)
+
+
+def claim_check(reports: DataFrame, causes: str = "causes") -> DataFrame:
+    """Per report: figures stated, those missing from the evidence, and the cause-count verdict.
+
+    ``reports`` has ``report`` (prose), ``cause_texts`` (array, one entry per cause discussed) and
+    ``evidence`` (a struct or JSON text) with a list named by ``causes``, which may be missing.
+    All other columns are kept.
     """
-    evidence = F.col("evidence")
-    ev_type = dict(reports.dtypes)["evidence"]
-    ev_json = evidence if ev_type == "string" else F.to_json(evidence)
-    ev_causes = F.json_array_length(F.get_json_object(ev_json, "$.causes"))
-    stated = numbers_in(F.concat_ws("\n", F.col("report"), F.array_join("cause_texts", "\n")))
-    unsupported = F.array_sort(F.array_except(stated, numbers_in(ev_json)))
-    count_ok = F.coalesce(F.size("cause_texts") == F.coalesce(ev_causes, F.lit(0)), F.lit(False))
-    return reports.select(
-        "tenant_id", "machine_id", F.array_sort(stated).alias("stated_numbers"),
-        unsupported.alias("unsupported_numbers"), count_ok.alias("cause_count_ok"),
-        ((F.size(unsupported) == 0) & count_ok).alias("passed"))
+    evidence = F.col("evidence") if dict(reports.dtypes)["evidence"] == "string" else F.to_json("evidence")
+    found = F.coalesce(F.json_array_length(F.get_json_object(evidence, f"$.{causes}")), F.lit(0))
+    discussed = F.coalesce(F.size("cause_texts"), F.lit(0))
+    about = [c for c in reports.columns if c not in ("report", "cause_texts", "evidence")]
+    checked = reports.select(
+        *about, F.array_sort(figures(F.concat_ws("\n", "report", "cause_texts"))).alias("stated_numbers"),
+        evidence_figures(evidence).alias("_known"), (found == discussed).alias("cause_count_ok"))
+    unsupported = F.array_except("stated_numbers", F.coalesce("_known", F.array().cast("array<string>")))
+    return checked.select(*about, "stated_numbers", unsupported.alias("unsupported_numbers"), "cause_count_ok").withColumn(
+        "passed", (F.size("unsupported_numbers") == 0) & F.col("cause_count_ok"))
+
+
+def claim_check_at(spark, root: str) -> DataFrame:
+    reports = Tables(spark, root).reports
+    prose = F.concat_ws("\n", "what_changed", "summary", "action", "limitations")
+    return claim_check(reports.select("report_id", "tenant_id", "machine_id", prose.alias("report"),
+                                      F.col("causes").alias("cause_texts"), "evidence"), "root_causes")

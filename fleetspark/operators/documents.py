@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.session import ship_package
 from fleetspark.sources import Tables
 
 DOC_TYPES = ["sop", "manual", "safety", "troubleshooting", "incident_report"]
@@ -20,6 +19,7 @@ OPTIONAL_FIELDS = ["equipment_class", "failure_modes"]
 
 CHUNK_SIZE = 900
 CHUNK_OVERLAP = 150
+BREAKS = ["\n\n", "\n", ". ", " "]  # where a chunk may end, best first
 
 # Stop words removed from lexical tokens.
 STOP_WORDS = ["a", "an", "and", "are", "as", "at", "be", "by", "for", "from", "has", "have", "in",
@@ -206,30 +206,45 @@ def _chunk_rows(j: DataFrame) -> DataFrame:
         "doc_type", "failure_modes")
 
 
-def chunk_recursive(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZE,
-                    overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Chunks from the recursive splitter (paragraph > line > sentence > space > character).
+def natural_pieces(text: Column, size: int, overlap: int) -> Column:
+    """Where to cut a text, as an array of (start, end) from 0, each piece at most ``size`` long.
 
-    Sections are spread over tasks by Spark; each task splits its sections with
-    a small pure-Python helper (``mapInPandas``, Arrow batches).
+    A piece ends at the last paragraph break of its second half, or else at the last line break,
+    sentence end or space there, or else at full length.  The next one starts ``overlap``
+    characters earlier, moved on to the next word.
     """
-    from fleetspark.functions.splitter import split_text
-
-    def split(batches):
-        import pandas as pd
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                for i, piece in enumerate(split_text(rec.text, size, overlap)):
-                    piece = piece.strip()
-                    if piece:
-                        rows.append((rec.tenant_id, rec.doc_id, rec.section_index, i, rec.section, piece))
-            yield pd.DataFrame(rows, columns=["tenant_id", "doc_id", "section_index", "_w", "section", "chunk"])
-
-    schema = "tenant_id string, doc_id string, section_index int, _w int, section string, chunk string"
-    ship_package(sections.sparkSession)
-    pieces = sections.mapInPandas(split, schema)
-    w = Window.partitionBy("tenant_id", "doc_id").orderBy("section_index", "_w")
+    length, least = F.length(text), size // 2
+
+    def next_piece(found: Column, _: Column) -> Column:
+        start = found["next"]
+        window = text.substr(start + 1, F.lit(size))
+        back = F.reverse(window)
+        end = F.lit(size)
+        for mark in reversed(BREAKS):
+            # What follows the last mark in the window; marks in the first half don't count.
+            after = F.instr(back, mark[::-1]) - 1
+            end = F.when((after >= 0) & (after < size - least), size - after).otherwise(end)
+        end = F.when(start + size >= length, length).otherwise(start + end)
+        word = F.instr(text.substr(end - overlap + 1, F.lit(overlap)), " ")
+        piece = F.struct(start.alias("start"), end.alias("end"))
+        return F.when(start >= length, found).otherwise(F.struct(
+            F.array_append(found["pieces"], piece).alias("pieces"),
+            F.when(end >= length, length).otherwise(end - overlap + word).cast("int").alias("next")))
+
+    most = F.ceil(length / (least - overlap)) + 1
+    none = F.struct(F.array().cast("array<struct<start: int, end: int>>").alias("pieces"), F.lit(0).alias("next"))
+    return F.aggregate(F.sequence(F.lit(1), most), none, next_piece, lambda found: found["pieces"])
+
+
+def chunk_recursive(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZE,
+                    overlap: int = CHUNK_OVERLAP) -> DataFrame:
+    """Overlapping chunks that end where the text does: paragraph, line, sentence or word, in that order."""
+    pieces = sections.select("tenant_id", "doc_id", "section_index", "section", "text",
+                             F.explode(natural_pieces(F.col("text"), size, overlap)).alias("_piece"))
+    start, end = F.col("_piece.start"), F.col("_piece.end")
+    pieces = pieces.select("tenant_id", "doc_id", "section_index", "section", start.alias("_start"),
+                           strip(F.col("text").substr(start + 1, end - start)).alias("chunk")).where("chunk != ''")
+    w = Window.partitionBy("tenant_id", "doc_id").orderBy("section_index", "_start")
     pieces = pieces.withColumn("chunk_index", (F.row_number().over(w) - 1).cast("int"))
     meta = valid.select("tenant_id", "doc_id", "title", "doc_type", "data_class", "failure_modes")
     return _chunk_rows(pieces.join(meta, ["tenant_id", "doc_id"]))

@@ -54,28 +54,20 @@ _MACHINE_ID_SCHEMA = ("struct<id_prefix:string, code_separators:string, digit_wi
                       "word_pattern:string>")
 
 
-# Top-level settings keys the engine reads.
-SETTINGS_KEYS = ["anomaly", "risk", "rag_min_term_coverage_lexical", "machine_id"]
-
-
 def merged_settings(settings: DataFrame) -> DataFrame:
-    """Per tenant, the merged settings as ``map<string,string>`` of top-level key -> raw JSON.
+    """Per tenant, the merged settings as ``map<string,string>`` of top-level key -> JSON text.
 
-    A shallow merge in time order means each top-level key takes its value from
-    the latest valid patch that carries it, so one aggregation per tenant with a
-    ``max_by`` per key does the whole fold.  Patches that are not a JSON object
-    are skipped; a tenant appears when it has at least one valid patch.
+    A shallow merge in time order means that each top-level key has the value of the latest
+    valid patch that carries it.  Patches that are not a JSON object are skipped; a tenant
+    appears when it has at least one valid patch.
     """
-    parsed = (settings
-              .select("tenant_id", "updated_at",
-                      F.from_json("config", "map<string,string>").alias("cfg"))
-              .where(F.col("cfg").isNotNull()))
-    latest = [F.max_by(F.col("cfg")[k], F.when(F.map_contains_key("cfg", k), F.col("updated_at"))).alias(k)
-              for k in SETTINGS_KEYS]
-    folded = parsed.groupBy("tenant_id").agg(*latest)
-    entries = [x for k in SETTINGS_KEYS for x in (F.lit(k), F.col(k))]
-    merged = F.map_filter(F.create_map(*entries), lambda k, v: v.isNotNull())
-    return folded.select("tenant_id", merged.alias("settings"))
+    patch = F.from_json("config", "map<string, variant>")
+    entries = settings.select("tenant_id", "updated_at", patch.alias("patch")).where("patch is not null").select(
+        "tenant_id", "updated_at", F.explode_outer("patch").alias("key", "value"))
+    latest = entries.groupBy("tenant_id", "key").agg(
+        F.max_by(F.struct(F.to_json("value").alias("json")), "updated_at")["json"].alias("json"))
+    found = F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "json")))
+    return latest.groupBy("tenant_id").agg(F.map_from_entries(found).alias("settings"))
 
 
 def settings_fields(merged: DataFrame) -> DataFrame:
