@@ -21,6 +21,7 @@ from fleetspark.sources import Tables
 
 KEY = ["tenant_id", "machine_id", "sensor_name", "ts"]
 MAX_MACHINE_ID = 64
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 # Reject codes of arriving readings, in the order the first applicable one is chosen.
 REJECT_CODES = ["missing_machine_id", "machine_id_too_long", "unknown_sensor", "non_numeric",
@@ -36,9 +37,8 @@ def registry_units(registry: DataFrame) -> DataFrame:
 def _trimmed(arrivals: DataFrame) -> DataFrame:
     return arrivals.select(
         "upload_id", "line", "tenant_id",
-        F.trim("machine_id").alias("machine_id"),
-        F.trim("sensor_name").alias("sensor_name"),
-        "ts", "value", F.trim("unit").alias("unit"), "received_at",
+        *(F.trim(c, F.lit(WHITE_SPACE)).alias(c) for c in ("machine_id", "sensor_name")),
+        "ts", "value", F.trim("unit", F.lit(WHITE_SPACE)).alias("unit"), "received_at",
     )
 
 

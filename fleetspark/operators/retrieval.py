@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators.documents import Corpus, chunk_postings, tokens
 from fleetspark.operators.risk import Evidence
 from fleetspark.operators.settings import tenant_calibration
+from fleetspark.session import materialize
 from fleetspark.sources import Tables
 
 K1 = 1.5
@@ -22,10 +23,10 @@ DEFAULT_K = 5
 
 
 class LexicalIndex:
-    """Postings and statistics of every tenant's chunks."""
+    """Postings and statistics of every tenant's chunks, written once for all searches."""
 
     def __init__(self, chunks: DataFrame):
-        self.chunks = chunks
+        self.chunks = chunks = materialize(chunks)
         postings, lengths = chunk_postings(chunks)
         tenant = lengths.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n_chunks"),
                                                   F.avg("len").alias("avg_len"))
@@ -33,9 +34,9 @@ class LexicalIndex:
         idf = df.join(tenant, "tenant_id").select(
             "tenant_id", "term",
             F.log(F.lit(1.0) + (F.col("n_chunks") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-        self.postings = (postings.join(lengths, ["tenant_id", "chunk_id"])
-                         .join(tenant.select("tenant_id", "avg_len"), "tenant_id")
-                         .join(idf, ["tenant_id", "term"]))
+        self.postings = materialize(postings.join(lengths, ["tenant_id", "chunk_id"])
+                                    .join(tenant.select("tenant_id", "avg_len"), "tenant_id")
+                                    .join(idf, ["tenant_id", "term"]))
 
     def search(self, queries: DataFrame, key: list[str], floors: DataFrame, k: int = DEFAULT_K,
                doc_type: str | None = None, doc_id: str | None = None,
@@ -110,7 +111,7 @@ def retrieval_summary(evaluation: DataFrame) -> DataFrame:
         F.avg("reciprocal_rank").alias("mrr"))
 
 
-def evidence_retrieval(causes: DataFrame, chunks: DataFrame, calibration: DataFrame,
+def evidence_retrieval(causes: DataFrame, index: LexicalIndex, calibration: DataFrame,
                        k: int = DEFAULT_K) -> DataFrame:
     """Passages for every machine's cause reasons, with one broader retry when nothing matches."""
     TM = ["tenant_id", "machine_id"]
@@ -119,10 +120,9 @@ def evidence_retrieval(causes: DataFrame, chunks: DataFrame, calibration: DataFr
         F.array_distinct(F.flatten(F.collect_list("modes"))).alias("_modes"))
     reasons = F.array_join(F.transform("_r", lambda e: e["reason"]), " ")
     per = per.select(*TM, reasons.alias("reasons"), "_modes")
-    index = LexicalIndex(chunks)
     floors = calibration.select("tenant_id", "coverage_floor")
     q1 = per.select(*TM, F.concat(F.col("machine_id"), F.lit(" "), F.col("reasons")).alias("text"))
-    first = index.search(q1, ["machine_id"], floors, k)
+    first = materialize(index.search(q1, ["machine_id"], floors, k))
     missed = per.join(first.select(*TM).distinct(), TM, "left_anti")
     q2 = missed.select(*TM, F.col("reasons").alias("text"),
                        F.when(F.size("_modes") == 1, F.col("_modes")[0]).alias("mode_filter"))
@@ -141,12 +141,16 @@ def bm25_topk_at(spark, root: str) -> DataFrame:
 
 
 def retrieval_evaluation_at(spark, root: str) -> DataFrame:
+    """The evaluation case by case; its summary per tenant is written beside it."""
+    from fleetspark.plans.storage import run_dir, write_table
     t = Tables(spark, root)
-    return retrieval_evaluation(t.questions, Corpus(t.maint_docs).chunks,
-                                tenant_calibration(t.tenant_settings, t.sensor_registry))
+    cases = materialize(retrieval_evaluation(t.questions, Corpus(t.maint_docs).chunks,
+                                             tenant_calibration(t.tenant_settings, t.sensor_registry)))
+    write_table(retrieval_summary(cases), run_dir(spark, "retrieval_summary"))
+    return cases
 
 
 def evidence_retrieval_at(spark, root: str) -> DataFrame:
     t = Tables(spark, root)
     ev = Evidence(t)
-    return evidence_retrieval(ev.causes, Corpus(t.maint_docs).chunks, ev.calibration)
+    return evidence_retrieval(ev.causes, LexicalIndex(Corpus(t.maint_docs).chunks), ev.calibration)

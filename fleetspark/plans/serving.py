@@ -68,13 +68,14 @@ class ServingStore:
 
     def new_readings(self, arrivals: DataFrame) -> tuple[DataFrame, int]:
         """Accepted readings whose key isn't stored yet, with ``month``, and how many arrivals there were."""
+        arrivals = materialize(arrivals)
         batch = materialize(with_month(readings_accept(arrivals, self.registry), "ts"))
         return materialize(batch.join(self.read("readings"), [*KEY, "month"], "left_anti")), arrivals.count()
 
     def insert(self, arrivals: DataFrame) -> DataFrame:
         """Append new readings, first write wins, and return them."""
         new, arrived = self.new_readings(arrivals)
-        self._append(new, "readings")
+        self.append(new, "readings")
         self._count("readings", arrived, new)
         return new.drop("month")
 
@@ -91,7 +92,7 @@ class ServingStore:
                                  ("anomalies", results.anomalies, "detected_at")):
             kept[table] = materialize(with_month(found.join(first, TM).where(F.col(at) >= F.col("_h")).drop("_h"), at))
             self._replace_from(table, kept[table], first, at)
-        self._append(new, "readings")
+        self.append(new, "readings")
         self.advance(SUMMARY_SOURCE, self.read("summary").groupBy("tenant_id").agg(F.max("window_end").alias("_end")),
                      ["tenant_id"])
         self._count(SUMMARY_SOURCE, arrived, new)
@@ -143,12 +144,12 @@ class ServingStore:
         new = materialize(summary.join(marks, TM, "left")
                           .where(F.col("last_window_end").isNull() | (F.col("window_start") >= F.col("last_window_end")))
                           .drop("last_window_end").join(served, [*SUMMARY_KEY, "month"], "left_anti"))
-        self._append(new, "served")
+        self.append(new, "served")
         self.advance(SERVED_SOURCE, new.groupBy(*TM).agg(F.max("window_end").alias("_end")), TM)
         self._count(SERVED_SOURCE, summary.count(), new)
         return new.drop("month")
 
-    def _append(self, rows: DataFrame, table: str) -> None:
+    def append(self, rows: DataFrame, table: str) -> None:
         append_rows(spread_by(rows, TENANT_MONTH), self.path(table), TENANT_MONTH)
 
     def _count(self, source: str, rows_read: int, added: DataFrame) -> None:

@@ -1,109 +1,51 @@
-"""Streaming detection: hourly summary and anomalies kept current as readings stream in.
-
-Each micro-batch stores the readings whose key is new (first write wins), marks
-them ``is_new`` among everything stored, and rescores only the affected
-machines from N timestamps before the hour of their first new reading (the
-incremental path), so late readings trigger a rescoring of their machine from
-that time on.  Outputs are versioned by batch id:
-
-* ``summary/batch_id=<id>``: rows of the hours the batch rescored; the current
-  summary is the newest version of each window (last write wins);
-* ``anomalies/batch_id=<id>`` and ``ranges/batch_id=<id>``: the batch's anomalies and,
-  per machine, the start of the range it replaced; an anomaly is current when no
-  later batch replaced a range that covers it, so anomalies that stop firing
-  after a rescoring disappear.
-
-A replayed batch overwrites its own partitions, so nothing is applied twice.
+"""Streaming detection: the serving store kept current as readings stream in.
+
+Each catch-up run adds what has landed as one batch.  The store rescores only the affected
+machines, from the hour of their first new reading on and with the history that its baseline
+needs, so a late reading corrects all that depends on it and anomalies that stop firing go.
+A batch that is repeated after a failure adds nothing twice.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.operators.detect import Detection
-from fleetspark.operators.readings import KEY, readings_accept
-from fleetspark.plans.incremental import rescore
-from fleetspark.session import ensure_checkpoint_dir
+from fleetspark.plans.serving import ServingStore
+from fleetspark.plans.storage import run_dir
 from fleetspark.sources import Tables
-from fleetspark.sources.tables import SCHEMAS
-from fleetspark.streaming.rollup import LATENESS, stage_arrivals
-
-TM = ["tenant_id", "machine_id"]
-SUMMARY_KEY = ["tenant_id", "machine_id", "window_start"]
+from fleetspark.streaming.rollup import arrival_slices, catch_up, land
 
 
 class StreamingDetection:
+    """A serving store fed from a landing folder."""
+
     def __init__(self, spark: SparkSession, t: Tables, root: str):
-        self.spark = spark
-        self.registry = t.sensor_registry
-        self.base = Detection(None, t.sensor_registry, t.tenant_settings, t.machines, materialized=True)
-        self.root = root
-        self.paths = {n: os.path.join(root, n) for n in ("store", "summary", "anomalies", "ranges", "_checkpoint")}
-
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.paths[name])
-        except Exception:
-            return None  # nothing written yet
+        detection = Detection(None, t.sensor_registry, t.tenant_settings, t.machines)
+        self.spark, self.store = spark, ServingStore(spark, root, detection, t.sensor_registry)
+        self.landing = self.store.path("landing")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = readings_accept(batch, self.registry)
-        stored = self._read("store")
-        if stored is not None:
-            stored = stored.where(F.col("batch_id") != batch_id).drop("batch_id")
-            accepted = accepted.join(stored.select(*KEY), KEY, "left_anti")
-        accepted.write.mode("overwrite").parquet(os.path.join(self.paths["store"], f"batch_id={batch_id}"))
-        everything = self.spark.read.parquet(self.paths["store"]).where(F.col("batch_id") <= batch_id)
-        flagged = everything.withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
-        summary, anomalies, ranges = rescore(self.base, flagged.select(*KEY, "value", "is_new"))
-        for name, df in (("summary", summary), ("anomalies", anomalies), ("ranges", ranges)):
-            df.write.mode("overwrite").parquet(os.path.join(self.paths[name], f"batch_id={batch_id}"))
-
-    def run(self, source: str, max_files_per_trigger: int = 1) -> None:
-        stream = (self.spark.readStream.schema(SCHEMAS["sensor_readings"])
-                  .option("maxFilesPerTrigger", max_files_per_trigger)
-                  .option("recursiveFileLookup", "true").parquet(source)
-                  .withWatermark("ts", LATENESS))
-        q = (stream.writeStream.foreachBatch(self.process_batch)
-             .option("checkpointLocation", self.paths["_checkpoint"]).trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    def current_summary(self) -> DataFrame:
-        versions = self._read("summary")
-        w = Window.partitionBy(*SUMMARY_KEY).orderBy(F.col("batch_id").desc())
-        return (versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-                .drop("_v", "batch_id"))
-
-    def current_anomalies(self) -> DataFrame:
-        anomalies = self._read("anomalies")
-        ranges = self._read("ranges").withColumnRenamed("batch_id", "_rb")
-        covering = (anomalies.join(ranges, TM).where(F.col("_h") <= F.col("detected_at"))
-                    .groupBy(*TM, "detected_at", "batch_id").agg(F.max("_rb").alias("_latest")))
-        current = covering.where(F.col("_latest") == F.col("batch_id")).select(*TM, "detected_at", "batch_id")
-        return anomalies.join(current, [*TM, "detected_at", "batch_id"], "left_semi").drop("batch_id")
-
-
-def _run(spark: SparkSession, t: Tables) -> StreamingDetection:
-    root = os.path.join(ensure_checkpoint_dir(spark), "streams", f"detect-{uuid.uuid4().hex[:10]}")
-    stage_arrivals(t.sensor_readings, os.path.join(root, "arrivals"))
-    job = StreamingDetection(spark, t, root)
-    job.run(os.path.join(root, "arrivals"))
-    return job
+        self.store.add(batch)
+
+    def run(self) -> None:
+        catch_up(self.spark, self.landing, self.store.path("_checkpoint"), self.process_batch)
+
+
+def consume(spark: SparkSession, t: Tables, name: str, slices: int = 3) -> ServingStore:
+    """Let all arrivals land part by part, catching up after each."""
+    job = StreamingDetection(spark, t, run_dir(spark, name))
+    for part in arrival_slices(t.sensor_readings, slices):
+        land(part, job.landing)
+        job.run()
+    return job.store
+
 
+# --- entry points over a folder of input tables -------------------------------------------
 
 def stream_summary_upsert_at(spark, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    job = _run(spark, t)
-    cols = ["tenant_id", "machine_id", "window_start", "window_end", "reading_count",
-            "anomalous_reading_count", "max_anomaly_score", "health_status"]
-    return job.current_summary().select(*cols)
+    return consume(spark, Tables(spark, root), "stream_summary_upsert").read("summary").drop("month")
 
 
 def stream_detect_at(spark, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    job = _run(spark, t)
-    return job.current_anomalies().select(*TM, "detected_at", "anomaly_score", "severity", "triggered_reasons")
+    return consume(spark, Tables(spark, root), "stream_detect").read("anomalies").drop("month")

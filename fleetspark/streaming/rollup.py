@@ -1,121 +1,130 @@
-"""Streaming ingestion: exactly-once reading store and hourly per-sensor rollup.
-
-Arrivals are read with a file source in ``received_at`` order.  Each
-micro-batch (``foreachBatch``):
-
-1. accepts and de-duplicates its rows (``readings_accept``) and keeps only keys
-   the store does not hold yet, so the first write wins however late a repeat
-   comes;
-2. writes those readings to ``store/batch_id=<id>``;
-3. recomputes the hourly rollup of every (machine, sensor, hour) it touched from
-   the store and writes it to ``rollup/batch_id=<id>``.
-
-Every write of a batch goes to a partition named by its batch id with
-overwrite, so a retried or replayed batch replaces its own output and is never
-applied twice; the current rollup is the newest version of each window.  Rows
-that arrive after the 2-hour event-time watermark are kept in a late table (see
-``late_rows``); since step 3 recomputes windows from the store, their windows
-are repaired in the batch that brings them.  Progress is the checkpoint folder,
-so a stopped run resumes after its last committed batch.
+"""Streaming ingestion: a store with one reading per key, and its hourly per-sensor rollup.
+
+Files of arrivals land in a folder, and each catch-up run takes what is new there, as one
+micro-batch.  The batch keeps readings whose key isn't stored yet, recomputes the hours it
+touches and appends the readings last.  Arrivals more than two hours behind the newest event
+time of earlier batches go to a late table; ``repair_late`` recomputes their hours from the store.
+
+Everything a batch writes follows from its own rows and what earlier batches left, and replaces
+what the same batch wrote before.  A run stopped anywhere, inside a batch as well, is thus
+continued from its checkpoint without loss or double counting.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators.detect import sensor_hourly
-from fleetspark.operators.readings import KEY, readings_accept
-from fleetspark.session import ensure_checkpoint_dir
+from fleetspark.operators.readings import KEY, classify_arrivals
+from fleetspark.plans.serving import TENANT_MONTH, ServingStore
+from fleetspark.plans.storage import overwrite_partitions, path_exists, read_stored, replace_partitions, run_dir, with_month
+from fleetspark.session import materialize
 from fleetspark.sources import Tables
 from fleetspark.sources.tables import SCHEMAS
 
-LATENESS = "2 hours"
 LATENESS_SECONDS = 2 * 3600
 ROLLUP_KEY = ["tenant_id", "machine_id", "sensor_name", "window_start"]
+ROLLUP_SCHEMA = ("tenant_id string, machine_id string, sensor_name string, window_start timestamp, avg_value double, "
+                 "min_value double, max_value double, reading_count bigint, month date")
+BATCH_SCHEMAS = {
+    "late": "upload_id bigint, line bigint, tenant_id string, machine_id string, sensor_name string, ts timestamp, "
+            "value double, unit string, received_at timestamp, batch_id bigint",
+    "progress": "newest_ts timestamp, duplicates bigint, batch_id bigint",
+    "repairs": "repaired_at timestamp, batch_id bigint",
+}
 
 
-def stage_arrivals(arrivals: DataFrame, folder: str, chunks: int = 8) -> list[str]:
-    """Write arrivals as ``chunks`` files in ``received_at`` order (oldest first).
+def arrival_slices(arrivals: DataFrame, slices: int) -> Iterator[DataFrame]:
+    """The arrivals cut by ``received_at`` into about equal parts, oldest first."""
+    at = F.unix_micros("received_at")
+    shares = [i / slices for i in range(1, slices)]
+    cuts = arrivals.select(at.alias("at")).approxQuantile("at", shares, 0.001) if shares else []
+    edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    for low, high in zip(edges, edges[1:]):
+        yield arrivals.where((at >= low) & (at < high))
 
-    Chunk bounds are received_at quantiles; each chunk is written by its own job
-    so file times follow arrival order, which the file source replays.
-    """
-    rows = arrivals.withColumn("_r", F.unix_micros("received_at"))
-    cuts = rows.approxQuantile("_r", [i / chunks for i in range(1, chunks)], 0.0)
-    edges = [None, *sorted(set(cuts)), None]
-    paths = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        part = rows
-        if lo is not None:
-            part = part.where(F.col("_r") >= lo)
-        if hi is not None:
-            part = part.where(F.col("_r") < hi)
-        path = os.path.join(folder, f"chunk={i:04d}")
-        part.drop("_r").coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+
+def land(arrivals: DataFrame, folder: str) -> None:
+    """Put arrivals into a landing folder, as files written side by side."""
+    arrivals.write.mode("append").parquet(folder)
+
+
+def catch_up(spark: SparkSession, folder: str, checkpoint: str, process: Callable[[DataFrame, int], None]) -> None:
+    """Hand all arrivals that landed since the last committed batch to ``process``."""
+    (spark.readStream.schema(SCHEMAS["sensor_readings"]).parquet(folder)
+     .writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .start().awaitTermination())
 
 
 class StreamingRollup:
-    """The streaming store + rollup job over one staged arrivals folder."""
+    """The reading store and hourly rollup under one folder, with the landing folder that feeds them."""
 
     def __init__(self, spark: SparkSession, registry: DataFrame, root: str):
-        self.spark = spark
-        self.registry = registry
-        self.root = root
-        self.store = os.path.join(root, "store")
-        self.rollup = os.path.join(root, "rollup")
-        self.checkpoint = os.path.join(root, "_checkpoint")
-        self.duplicates = os.path.join(root, "duplicates")
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.store)
-        except Exception:
-            return None  # nothing stored yet
+        self.spark, self.registry, self.root = spark, registry, root
+        self.store = ServingStore(spark, root, None, registry)
+        self.landing = self._path("landing")
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        accepted = readings_accept(batch, self.registry)
-        stored = self._stored()
-        if stored is not None:
-            stored = stored.where(F.col("batch_id") != batch_id).drop("batch_id")
-            new = accepted.join(stored.select(*KEY), KEY, "left_anti")
-        else:
-            new = accepted
-        new.write.mode("overwrite").parquet(os.path.join(self.store, f"batch_id={batch_id}"))
-        written = spark.read.parquet(os.path.join(self.store, f"batch_id={batch_id}"))
-        dup_count = batch.count() - written.count()
-        spark.createDataFrame([(batch_id, dup_count)], "batch_id long, not_stored long") \
-            .write.mode("overwrite").parquet(os.path.join(self.duplicates, f"batch={batch_id}"))
-        touched = (written.select("tenant_id", "machine_id", "sensor_name",
-                                  F.date_trunc("hour", "ts").alias("window_start")).distinct())
-        everything = spark.read.parquet(self.store).drop("batch_id")
-        affected = everything.withColumn("window_start", F.date_trunc("hour", "ts")).join(touched, ROLLUP_KEY, "left_semi")
-        fresh = sensor_hourly(affected.drop("window_start"))
-        fresh.write.mode("overwrite").parquet(os.path.join(self.rollup, f"batch_id={batch_id}"))
-
-    def run(self, source: str, max_files_per_trigger: int = 1) -> None:
-        stream = (self.spark.readStream.schema(SCHEMAS["sensor_readings"])
-                  .option("maxFilesPerTrigger", max_files_per_trigger)
-                  .option("recursiveFileLookup", "true").parquet(source))
-        stream = stream.withWatermark("ts", LATENESS)
-        q = (stream.writeStream.foreachBatch(self.process_batch)
-             .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
+    def _path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def by_batch(self, name: str) -> DataFrame:
+        """The late, progress or repairs table; empty at first."""
+        if not path_exists(self.spark, self._path(name)):
+            return self.spark.createDataFrame([], BATCH_SCHEMAS[name])
+        return read_stored(self.spark, self._path(name), BATCH_SCHEMAS[name], ["batch_id"])
 
     def current_rollup(self) -> DataFrame:
-        versions = self.spark.read.parquet(self.rollup)
-        w = Window.partitionBy(*ROLLUP_KEY).orderBy(F.col("batch_id").desc())
-        return (versions.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-                .select(*ROLLUP_KEY, "avg_value", "min_value", "max_value", "reading_count"))
+        if not path_exists(self.spark, self._path("rollup")):
+            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
+        return read_stored(self.spark, self._path("rollup"), ROLLUP_SCHEMA, TENANT_MONTH)
 
-    def current_store(self) -> DataFrame:
-        return self.spark.read.parquet(self.store).drop("batch_id")
+    def run(self) -> None:
+        catch_up(self.spark, self.landing, self._path("_checkpoint"), self.process_batch)
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(batch)
+        progress = self.by_batch("progress")
+        newest = progress.where(F.col("batch_id") < batch_id).agg(F.max("newest_ts")).first()[0]
+        late = F.lit(False) if newest is None else F.col("ts") < F.lit(newest) - F.expr("interval 2 hours")
+        late_arrivals = arrivals.where(late).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        this = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+        replace_partitions(late_arrivals, this, self._path("late"), ["batch_id"])
+        new, _ = self.store.new_readings(arrivals)
+        if progress.where(F.col("batch_id") == batch_id).isEmpty():
+            candidates = classify_arrivals(arrivals, self.registry).where("code is null").count()
+            done = arrivals.agg(F.max("ts").alias("newest_ts")).crossJoin(this).withColumn(
+                "duplicates", F.lit(candidates - new.count()).cast("bigint"))
+            overwrite_partitions(done, self._path("progress"), ["batch_id"])
+        self.recompute(arrivals.where(~late), new)
+        self.store.append(new, "readings")
+
+    def recompute(self, arrivals: DataFrame, new: DataFrame | None = None) -> None:
+        """Recompute the hours of these arrivals from stored and ``new`` readings; rewrite only their months."""
+        found = classify_arrivals(arrivals, self.registry).where("code is null")
+        hours = materialize(with_month(found.select(*ROLLUP_KEY[:3], F.date_trunc("hour", "ts").alias("window_start")),
+                                       "window_start").distinct())
+        months = hours.select(*TENANT_MONTH).distinct()
+        readings = self.store.read("readings")
+        readings = readings if new is None else readings.unionByName(new.select(readings.columns))
+        affected = (readings.join(F.broadcast(months), TENANT_MONTH, "left_semi")  # a row per tenant and month
+                    .withColumn("window_start", F.date_trunc("hour", "ts")).join(hours, ROLLUP_KEY, "left_semi"))
+        fresh = with_month(sensor_hourly(affected.drop("window_start", "month")), "window_start")
+        rest = self.current_rollup().join(F.broadcast(months), TENANT_MONTH, "left_semi").join(
+            hours, ROLLUP_KEY, "left_anti")
+        replace_partitions(rest.unionByName(fresh), months, self._path("rollup"), TENANT_MONTH, ["machine_id"])
+
+    def repair_late(self) -> None:
+        """Recompute the hours of late arrivals since the last repair."""
+        done = self.by_batch("repairs").select("batch_id")
+        late = self.by_batch("late").join(done, "batch_id", "left_anti")
+        self.recompute(late.drop("batch_id"))
+        repaired = self.by_batch("progress").select("batch_id").join(done, "batch_id", "left_anti")
+        overwrite_partitions(materialize(repaired.withColumn("repaired_at", F.current_timestamp())),
+                             self._path("repairs"), ["batch_id"])
 
 
 def late_rows(arrivals: DataFrame, lateness_s: int = LATENESS_SECONDS) -> DataFrame:
@@ -139,54 +148,37 @@ def late_rows(arrivals: DataFrame, lateness_s: int = LATENESS_SECONDS) -> DataFr
                        ((mark - F.col("_tmicros")) / 1e6).alias("lateness_s"))
 
 
-def _job_root(spark: SparkSession, name: str) -> str:
-    import uuid
-    return os.path.join(ensure_checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex[:10]}")
-
-
-def stream_hourly_rollup(spark: SparkSession, t: Tables) -> DataFrame:
-    root = _job_root(spark, "rollup")
-    stage_arrivals(t.sensor_readings, os.path.join(root, "arrivals"))
-    job = StreamingRollup(spark, t.sensor_registry, root)
-    job.run(os.path.join(root, "arrivals"))
-    return job.current_rollup()
-
-
-def stream_restart_catchup(spark: SparkSession, t: Tables, stop_after_chunk: int = 3) -> DataFrame:
-    """Run the catch-up over part of the arrivals, stop, then restart from the checkpoint."""
-    root = _job_root(spark, "catchup")
-    staging = os.path.join(root, "staging")
-    chunks = stage_arrivals(t.sensor_readings, staging)
-    arrivals = os.path.join(root, "arrivals")
-    job = StreamingRollup(spark, t.sensor_registry, root)
-    for phase in (chunks[:stop_after_chunk], chunks[stop_after_chunk:]):
-        for path in phase:
-            spark.read.parquet(path).coalesce(1).write.mode("overwrite").parquet(
-                os.path.join(arrivals, os.path.basename(path)))
-        job.run(arrivals)
-    return job.current_rollup()
-
-
-def stream_reading_dedup(spark: SparkSession, t: Tables) -> DataFrame:
-    root = _job_root(spark, "dedup")
-    stage_arrivals(t.sensor_readings, os.path.join(root, "arrivals"))
-    job = StreamingRollup(spark, t.sensor_registry, root)
-    job.run(os.path.join(root, "arrivals"))
-    return job.current_store().select(*KEY, "value", "upload_id", "line")
+def consume(spark: SparkSession, t: Tables, name: str, slices: int = 4) -> StreamingRollup:
+    """Let all arrivals land part by part, catching up after each."""
+    job = StreamingRollup(spark, t.sensor_registry, run_dir(spark, name))
+    for part in arrival_slices(t.sensor_readings, slices):
+        land(part, job.landing)
+        job.run()
+    return job
 
 
 # --- entry points over a folder of input tables -------------------------------------------
 
 def stream_hourly_rollup_at(spark, root: str) -> DataFrame:
-    return stream_hourly_rollup(spark, Tables(spark, root))
+    job = consume(spark, Tables(spark, root), "stream_hourly_rollup")
+    job.repair_late()
+    return job.current_rollup().drop("month")
 
 
 def stream_restart_catchup_at(spark, root: str) -> DataFrame:
-    return stream_restart_catchup(spark, Tables(spark, root))
+    """A run that is restarted from its checkpoint after every batch, with a repair in between."""
+    t = Tables(spark, root)
+    job = StreamingRollup(spark, t.sensor_registry, run_dir(spark, "stream_restart_catchup"))
+    for part in arrival_slices(t.sensor_readings, 3):
+        land(part, job.landing)
+        StreamingRollup(spark, t.sensor_registry, job.root).run()
+        job.repair_late()
+    return job.current_rollup().drop("month")
 
 
 def stream_reading_dedup_at(spark, root: str) -> DataFrame:
-    return stream_reading_dedup(spark, Tables(spark, root))
+    job = consume(spark, Tables(spark, root), "stream_reading_dedup")
+    return job.store.read("readings").select(*KEY, "value", "upload_id", "line")
 
 
 def stream_late_rows_at(spark, root: str) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from fleetspark.operators.detect import Detection
 from fleetspark.sources import Tables
-from fleetspark.streaming.detection import _run
+from fleetspark.streaming.detection import consume
 from tests.conftest import assert_same_rows, spark_rows
 
 
 def test_stream_detection_equals_batch(spark, small_dir):
     t = Tables(spark, small_dir)
-    job = _run(spark, t)
+    store = consume(spark, t, "test")
     batch = Detection.from_tables(t)
-    summary = job.current_summary().select(*batch.summary.columns)
-    assert_same_rows(spark_rows(summary), spark_rows(batch.summary))
-    anomalies = job.current_anomalies().select(*batch.anomalies.columns)
-    assert_same_rows(spark_rows(anomalies), spark_rows(batch.anomalies))
+    assert_same_rows(spark_rows(store.read("summary").drop("month")), spark_rows(batch.summary))
+    assert_same_rows(spark_rows(store.read("anomalies").drop("month")), spark_rows(batch.anomalies))
