@@ -20,56 +20,12 @@ ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?"
                r"(Z|[+-]\d{2}:\d{2})?$")
 
 
-def decimal_number(text: Column) -> Column:
-    """The double a finite decimal string denotes, else null (no 'nan', '1d', 'inf')."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-
-
-def is_infinity(text: Column) -> Column:
-    return F.coalesce(text.rlike(INFINITY_PATTERN), F.lit(False))
-
-
 def iso_timestamp(text: Column) -> Column:
     """UTC timestamp of an ISO 8601 date/date-time (naive means UTC); null otherwise."""
     normalized = F.regexp_replace(text, "Z$", "+00:00")
     return F.when(text.rlike(ISO_PATTERN), F.try_to_timestamp(normalized))
 
 
-def strftime_to_java(fmt: str) -> str:
-    """Translate a strftime pattern into a Spark datetime pattern."""
-    table = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss",
-             "%y": "yy", "%f": "SSSSSS", "%b": "MMM", "%B": "MMMM", "%I": "hh", "%p": "a",
-             "%%": "%"}
-    out, i = [], 0
-    while i < len(fmt):
-        tok = fmt[i:i + 2]
-        if tok in table:
-            out.append(table[tok])
-            i += 2
-        else:
-            ch = fmt[i]
-            out.append(f"'{ch}'" if ch.isalpha() else ch)
-            i += 1
-    return "".join(out)
-
-
-def strftime_regex(fmt: str) -> str:
-    """Anchored regular expression matching exactly the text a strftime pattern produces."""
-    table = {"%Y": r"\d{4}", "%m": r"\d{2}", "%d": r"\d{2}", "%H": r"\d{2}", "%M": r"\d{2}",
-             "%S": r"\d{2}", "%y": r"\d{2}", "%f": r"\d{6}"}
-    out, i = ["^"], 0
-    while i < len(fmt):
-        tok = fmt[i:i + 2]
-        if tok in table:
-            out.append(table[tok])
-            i += 2
-        else:
-            out.append("\\" + fmt[i] if not fmt[i].isalnum() else fmt[i])
-            i += 1
-    out.append("$")
-    return "".join(out)
-
-
 def utc_timestamp(value: str | dt.datetime) -> Column:
     """A timestamp literal; a date without a zone is UTC, whatever zone the machine is in."""
     if isinstance(value, str):

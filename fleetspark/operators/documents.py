@@ -126,10 +126,10 @@ def manifest_diff(valid: DataFrame, manifest: DataFrame) -> DataFrame:
               .when(cv.isNotNull() & pv.isNotNull() & (cv < pv), F.lit("stale_version"))
               .otherwise(F.lit("updated")))
     j = j.withColumn("status", status)
-    blocked = F.max((F.col("status") == "stale_version").cast("int")).over(
-        Window.partitionBy("tenant_id")) > 0
-    return j.select("tenant_id", "doc_id", "status", "current_hash", "previous_hash", "current_version",
-                    "previous_version", blocked.alias("blocked"))
+    stale = j.where("status = 'stale_version'").select("tenant_id").distinct().withColumn("_stale", F.lit(True))
+    return j.join(stale, "tenant_id", "left").select(
+        "tenant_id", "doc_id", "status", "current_hash", "previous_hash", "current_version", "previous_version",
+        F.coalesce("_stale", F.lit(False)).alias("blocked"))
 
 
 def doc_sections(valid: DataFrame) -> DataFrame:
@@ -251,15 +251,16 @@ def chunk_recursive(valid: DataFrame, sections: DataFrame, size: int = CHUNK_SIZ
 
 
 def chunk_stats(chunks: DataFrame) -> DataFrame:
-    lengths = chunks.select("tenant_id", "doc_id", F.length("text").alias("n"))
-    w = Window.partitionBy("tenant_id").orderBy("n")
-    ranked = lengths.select("*", F.row_number().over(w).alias("_r"),
-                            F.count(F.lit(1)).over(Window.partitionBy("tenant_id")).alias("_c"))
-    return ranked.groupBy("tenant_id").agg(
-        F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("chunks"),
-        F.min("n").cast("int").alias("min_chars"),
-        F.max(F.when(F.col("_r") == F.floor(F.col("_c") / 2) + 1, F.col("n"))).cast("int").alias("median_chars"),
-        F.max("n").cast("int").alias("max_chars"))
+    """Documents, chunks and chunk lengths per tenant; the median is taken from the counts of each length."""
+    documents = chunks.groupBy("tenant_id").agg(F.count_distinct("doc_id").alias("documents"))
+    lengths = chunks.groupBy("tenant_id", F.length("text").alias("n")).agg(F.count("*").alias("c"))
+    upto = Window.partitionBy("tenant_id").orderBy("n")
+    lengths = lengths.withColumn("upto", F.sum("c").over(upto)).withColumn(
+        "total", F.sum("c").over(Window.partitionBy("tenant_id")))
+    upper_half = F.when(F.col("upto") > F.floor(F.col("total") / 2), F.col("n"))
+    return documents.join(lengths.groupBy("tenant_id").agg(
+        F.sum("c").alias("chunks"), F.min("n").cast("int").alias("min_chars"),
+        F.min(upper_half).cast("int").alias("median_chars"), F.max("n").cast("int").alias("max_chars")), "tenant_id")
 
 
 def docs_by_type(valid: DataFrame, chunks: DataFrame) -> DataFrame:

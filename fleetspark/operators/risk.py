@@ -313,10 +313,10 @@ def fleet_investigation(ev: "Evidence", targets: DataFrame) -> DataFrame:
 
 def fleet_investigation_at(spark, root: str) -> DataFrame:
     from fleetspark.operators.questions import question_targets
-    from fleetspark.plans.storage import output_dir, write_table
+    from fleetspark.plans.storage import output_dir, read_back, write_table
     t = Tables(spark, root)
     ev = Evidence(t)
     targets = question_targets(t.questions, t.tenant_settings, ev.detection.machines)
     table = fleet_investigation(ev, targets)
     path = write_table(table, output_dir(spark, "fleet_investigation"), ["tenant_id"], ["machine_id"])
-    return spark.read.parquet(path).select(*table.columns)
+    return read_back(path, table, ["tenant_id"])

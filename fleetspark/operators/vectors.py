@@ -124,9 +124,8 @@ def lsh_plan(n: int, floor: float, target_recall: float = 0.95, block_rows: int
     return bits, max(1, tables)
 
 
-def _signatures(bits: int, tables: int, dim: int, seed: int):
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
+def _signatures(bits: int, tables: int, seed: int):
+    """Add hash table and bucket; vectors of different length get different planes and never meet in a tile."""
     weights = 1 << np.arange(bits)
 
     def sign(batches):
@@ -134,11 +133,13 @@ def _signatures(bits: int, tables: int, dim: int, seed: int):
             if pdf.empty:
                 yield pdf.assign(_table=pd.Series([], dtype="int32"), _bucket=pd.Series([], dtype="int64"))
                 continue
-            m = np.vstack(pdf["embedding"].to_numpy()).astype(np.float64)
             rows = []
-            for t in range(tables):
-                code = ((m @ planes[t].T) > 0).astype(np.int64) @ weights
-                rows.append(pdf.assign(_table=np.int32(t), _bucket=code))
+            for dim, same in pdf.groupby(pdf["embedding"].map(len)):
+                planes = np.random.default_rng([seed, dim]).standard_normal((tables, bits, dim))
+                m = np.vstack(same["embedding"].to_numpy()).astype(np.float64)
+                for t in range(tables):
+                    code = ((m @ planes[t].T) > 0).astype(np.int64) @ weights
+                    rows.append(same.assign(_table=np.int32(t), _bucket=code))
             yield pd.concat(rows, ignore_index=True)
     return sign
 
@@ -158,11 +159,10 @@ def vector_topk_approx(vectors: DataFrame, k: int = DEFAULT_K, floor: float = DE
     n = valid.count()
     if n == 0:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    dim = valid.agg(F.max(F.size("embedding"))).first()[0]
     bits, tables = lsh_plan(n, floor, target_recall, block_rows)
     schema = "vec_id long, embedding array<float>, label int, _table int, _bucket long"
     ship_package(vectors.sparkSession)
-    signed = valid.mapInPandas(_signatures(bits, tables, dim, seed), schema)
+    signed = valid.mapInPandas(_signatures(bits, tables, seed), schema)
     signed = materialize(signed)
     sizes = signed.groupBy("_table", "_bucket").agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).cast("int").alias("_subs"))

@@ -22,7 +22,7 @@ from fleetspark.operators.readings import readings_accept, readings_rejects
 from fleetspark.operators.risk import repair_shares, risk_replay
 from fleetspark.operators.settings import tenant_calibration
 from fleetspark.operators.telemetry import TelemetryRun, ingest_quality_checks, telemetry_drop_report
-from fleetspark.plans.storage import (output_dir, read_stored, replace_partitions, replace_tenant, run_dir,
+from fleetspark.plans.storage import (output_dir, read_back, read_stored, replace_partitions, replace_tenant, run_dir,
                                       with_month, write_table)
 from fleetspark.sources import Tables
 
@@ -48,16 +48,15 @@ def long_detect_run(spark: SparkSession, t: Tables, out_root: str | None = None)
                 ["machine_id", "detected_at"])
     summary_path = write_table(with_month(d.summary, "window_start"), os.path.join(base, "summary"),
                                TENANT_MONTH, ["machine_id", "window_start"])
-    return spark.read.parquet(summary_path).drop("month").select(*d.summary.columns)
+    return read_back(summary_path, with_month(d.summary, "window_start"), TENANT_MONTH).drop("month")
 
 
 def partition_layout(spark: SparkSession, t: Tables, out_root: str | None = None) -> DataFrame:
     """Write accepted readings by tenant and month; report one row per written partition."""
     accepted = readings_accept(t.sensor_readings, t.sensor_registry)
-    path = write_table(with_month(accepted, "ts"), output_dir(spark, "readings_by_month", out_root),
-                       TENANT_MONTH, ["machine_id", "ts"])
-    back = spark.read.parquet(path)
-    return back.groupBy("tenant_id", "month").agg(
+    readings = with_month(accepted, "ts")
+    path = write_table(readings, output_dir(spark, "readings_by_month", out_root), TENANT_MONTH, ["machine_id", "ts"])
+    return read_back(path, readings, TENANT_MONTH).groupBy("tenant_id", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
 
 
@@ -75,7 +74,7 @@ def tenant_replace(spark: SparkSession, t: Tables, tenant: str = "brightwater-pu
     fresh = Detection(readings_accept(only["sensor_readings"], only["sensor_registry"]),
                       only["sensor_registry"], only["tenant_settings"], only["machines"]).summary
     replace_tenant(spark, fresh.withColumn("tenant_id", F.lit(tenant)), path, tenant, ["tenant_id"])
-    return spark.read.parquet(path).select(*old.columns)
+    return read_back(path, old, ["tenant_id"])
 
 
 def telemetry_batch_run(spark: SparkSession, t: Tables, enforce: bool = False,
@@ -100,7 +99,7 @@ def telemetry_batch_run(spark: SparkSession, t: Tables, enforce: bool = False,
     summary = run.summary
     path = write_table(with_month(summary, "window_start"), os.path.join(base, "summary"), TENANT_MONTH,
                        ["machine_id", "window_start"])
-    return spark.read.parquet(path).select(*summary.columns)
+    return read_back(path, with_month(summary, "window_start"), TENANT_MONTH).drop("month")
 
 
 def document_ingest(spark: SparkSession, t: Tables, force: bool = False, out_root: str | None = None) -> DataFrame:
@@ -139,7 +138,7 @@ def risk_replay_run(spark: SparkSession, t: Tables, repair_days: int = 7, out_ro
                          maintenance_clean(t.maintenance_log), repair_days)
     base = out_root or run_dir(spark, "risk_replay")
     path = write_table(with_month(replay, "day"), os.path.join(base, "replay"), TENANT_MONTH, ["machine_id", "day"])
-    stored = spark.read.schema(with_month(replay, "day").schema).parquet(path).select(*replay.columns)
+    stored = read_back(path, with_month(replay, "day"), TENANT_MONTH).drop("month")
     write_table(repair_shares(stored), os.path.join(base, "repair_shares"))
     return stored
 

@@ -97,6 +97,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str, partit
     return spark.read.schema(schema).format(fmt).load(path).where(reduce(or_, data)).select(*names)
 
 
+def read_back(path: str, written: DataFrame, partition_by: list[str]) -> DataFrame:
+    """A table as it was written: a tenant named 007 stays text."""
+    return read_stored(written.sparkSession, path, written.schema, partition_by)
+
+
 def replace_tenant(spark: SparkSession, fresh: DataFrame, path: str, tenant: str,
                    partition_by: list[str]) -> str:
     """Replace every partition of one tenant (see ``replace_values``)."""

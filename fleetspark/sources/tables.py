@@ -78,9 +78,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables under one folder: ``Tables(spark, root).machines``."""
+    """Lazy access to the input tables under one folder: ``Tables(spark, root).machines``.
+
+    All times are UTC, so the session's time zone is set to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
 
