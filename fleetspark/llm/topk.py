@@ -1,8 +1,8 @@
 """Exact top-k by inner product: columnar branch and bound.
 
-Vectors are packed into blocks that hold one row per dimension.  For a query, scores are
-summed over a few dimensions at a time.  The lengths of what is left of both vectors bound
-the rest of the sum, and candidates that can't reach the k-th best score are dropped.
+Vectors are packed into blocks that hold one row per dimension.  For some queries at a time,
+scores are summed over a few dimensions at a time.  The lengths of what is left of both vectors
+bound the rest of the sum, and candidates that can't reach any query's k-th best score are dropped.
 
 Defined cases: null vectors and those with null or non-finite components take no part;
 equal scores go to the smaller id; vectors of other lengths count as filled up with
@@ -23,6 +23,7 @@ from fleetspark.session import materialize, ship_package
 
 STEP = 16  # dimensions summed between two rounds of dropping candidates
 BLOCK_ROWS = 16384
+QUERIES = 64  # scored together
 _BLOCK = "ids binary, data binary, dims int"
 
 
@@ -64,21 +65,36 @@ def _tail_norms(data: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum(squares[::-1], axis=0)[::-1])
 
 
-def search_block(query_id: int, query: np.ndarray, q_tail: np.ndarray, ids: np.ndarray, data: np.ndarray,
-                 tail: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The block's ``k`` best ids and scores for one query, itself left out."""
-    alive = np.flatnonzero(ids != query_id)
-    partial = np.zeros(len(alive), dtype=np.int64)
-    for step, start in enumerate(range(0, len(query), STEP)):
-        part = data[start:start + STEP]
-        partial = partial + query[start:start + STEP] @ (part if len(alive) == len(ids) else part[:, alive])
-        if len(alive) > k and step + 1 < len(tail):
-            rest = q_tail[step + 1] * tail[step + 1][alive] * (1 + 1e-9) + 1
-            floor = np.partition(partial - rest, -k)[-k]
-            keep = partial + rest >= floor
-            alive, partial = alive[keep], partial[keep]
-    best = np.lexsort((ids[alive], -partial))[:k]
-    return ids[alive[best]], partial[best]
+def search_block(q_ids: np.ndarray, queries: np.ndarray, q_tail: np.ndarray, ids: np.ndarray, data: np.ndarray,
+                 tail: np.ndarray, k: int) -> pd.DataFrame:
+    """The block's ``k`` best candidates for each of some queries, a query itself left out.
+
+    Doubles hold whole numbers up to 2**53 exactly; where a score may pass that, Python's own integers are used.
+    """
+    exact = float(q_tail[0].max()) * float(tail[0].max()) < 2 ** 52
+    queries, data = (x.astype(np.float64 if exact else object) for x in (queries, data))
+    own = ids == q_ids[:, None]
+    alive = np.arange(len(ids))
+    partial = np.zeros((len(q_ids), len(ids)), dtype=data.dtype)
+    for step, start in enumerate(range(0, len(queries), STEP)):
+        partial = partial + queries[start:start + STEP].T @ data[start:start + STEP]
+        if len(alive) > k + 1 and step + 1 < len(tail):
+            rest = q_tail[step + 1][:, None] * (tail[step + 1][alive] * (1 + 1e-9)) + 1
+            sure = np.where(own, -np.inf, partial - rest)
+            floor = np.partition(sure, -k, axis=1)[:, -k:][:, :1]
+            keep = (partial + rest >= floor).any(axis=0)
+            if keep.mean() < 0.7:  # moving the rest together pays
+                alive, partial, data, own = alive[keep], partial[:, keep], data[:, keep], own[:, keep]
+    if len(alive) > k + 1:
+        floor = np.partition(np.where(own, -np.inf, partial), -k, axis=1)[:, -k:][:, :1]
+        row, column = np.nonzero((partial >= floor) & ~own)
+    else:
+        row, column = np.nonzero(~own)
+    found = pd.DataFrame({"query_id": q_ids[row], "vec_id": ids[alive[column]],
+                          "score": partial[row, column].astype(np.int64)})
+    order = np.lexsort((found["vec_id"], -found["score"], row))
+    first = np.searchsorted(row[order], row[order])
+    return found.iloc[order[np.arange(len(order)) - first < k]]
 
 
 def exact_topk(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -101,9 +117,9 @@ def exact_topk(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 if not dims:
                     data, q_data = np.zeros((1, len(ids)), np.int64), np.zeros((1, len(q_ids)), np.int64)
                 tail, q_tail = _tail_norms(data), _tail_norms(q_data)
-                for i, q in enumerate(q_ids):
-                    found, score = search_block(q, q_data[:, i], q_tail[:, i], ids, data, tail, k)
-                    yield pd.DataFrame({"query_id": q, "vec_id": found, "score": score})
+                for at in range(0, len(q_ids), QUERIES):
+                    some = slice(at, at + QUERIES)
+                    yield search_block(q_ids[some], q_data[:, some], q_tail[:, some], ids, data, tail, k)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.mapInPandas(run, "query_id long, vec_id long, score long")
