@@ -1,11 +1,15 @@
 """Fleet risk against its rule in plain Python, and its replay against fleet risk of the past."""
 
 import datetime as dt
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetspark.operators import risk
 from fleetspark.operators.machines import machine_upsert_keep_known
+from fleetspark.operators.maintenance import failure_mode_rates, maintenance_clean, maintenance_history, reference_clean
 from fleetspark.operators.risk import Evidence, fleet_risk, repair_shares
 from fleetspark.plans.jobs import risk_replay_run
 from fleetspark.session import materialize
@@ -77,7 +81,6 @@ def test_replay_knows_only_the_past(spark, past, tmp_path):
     replay = risk_replay_run(spark, t, out_root=str(tmp_path))
     found = {(r.tenant_id, r.machine_id, r.day): r for r in replay.collect()}
     assert set(found) == {(*k, w.window_start.date()) for k, rows in windows.items() for w in rows}
-    from fleetspark.operators.maintenance import maintenance_clean
     repairs = {(r.tenant_id, r.machine_id, r.event_date)
                for r in maintenance_clean(t.maintenance_log).where("event_type = 'corrective'").collect()}
     for (tenant, machine, day), r in found.items():
@@ -89,3 +92,98 @@ def test_replay_knows_only_the_past(spark, past, tmp_path):
         assert r.repaired == any((tenant, machine, day + dt.timedelta(days=n)) in repairs for n in range(1, 8))
     shares = repair_shares(replay).agg(F.sum("machine_days"), F.sum(F.col("machine_days") * F.col("repaired_share")))
     assert shares.first()[:] == pytest.approx((len(found), sum(r.repaired for r in found.values())))
+
+
+PHRASES = {"TWF": "ai4i twf failure window", "HDF": "heat dissipation failure pattern",
+           "PWF": "power outside safe operating band", "OSF": "overstrain",
+           "RNF": "statistically unlike this machine's recent history"}
+
+
+def plain_modes(text):
+    named = {w.upper() for w in re.findall(r"\b(?:TWF|HDF|PWF|OSF|RNF)\b", text, re.I)}
+    return sorted(named | {m for m, phrase in PHRASES.items() if phrase in text.lower()})
+
+
+@pytest.fixture(scope="module")
+def hourly(spark, past):
+    rows = materialize(Evidence(past[0]).detection.sensor_hourly)
+    return rows, {(r.tenant_id, r.machine_id, r.sensor_name, r.window_start): r.avg_value for r in rows.collect()}
+
+
+def test_recent_against_baseline(past, hourly):
+    windows = {k: w[::-1] for k, w in by_machine(past[1], "window_start").items() if len(w) >= 48}
+    found = {(r.tenant_id, r.machine_id): r for r in risk.recent_vs_baseline(past[1], hourly[0]).collect()}
+    assert set(found) == set(windows) and found
+    for key, w in windows.items():
+        expected = []
+        for part in (w[:24], w[24:192]):
+            defects = [(hourly[1][*key, "defect_rate", x.window_start], x.reading_count) for x in part
+                       if (*key, "defect_rate", x.window_start) in hourly[1]]
+            readings = sum(x.reading_count for x in part)
+            expected.append((sum(x.anomalous_reading_count for x in part) / readings if readings else None,
+                             sum(d * n for d, n in defects) / sum(n for _, n in defects) if defects else None))
+        r = found[key]
+        assert (r.recent_anomalous_rate, r.recent_defect_rate) == pytest.approx(expected[0])
+        assert (r.baseline_anomalous_rate, r.baseline_defect_rate) == pytest.approx(expected[1])
+        ratio = expected[0][0] / expected[1][0] if expected[1][0] else None
+        times = None if ratio is None else float(Decimal(repr(ratio)).quantize(Decimal("0.1"), ROUND_HALF_UP))
+        note = None if times is None else "spike" if times >= 1.5 else "drop" if times <= 0.67 else "within noise"
+        assert (r.multiplier, r.note, r.baseline_days) == (times, note, round(len(w[24:192]) / 24, 1))
+
+
+def test_trend_delta(past, hourly):
+    expected = {}
+    for key, w in by_machine(past[1], "window_start").items():
+        for metric in ("defect_rate", "production_rate"):
+            ends = [hourly[1].get((*key, metric, x.window_start)) for x in (w[-24:][0], w[-1])]
+            if len(w) > 1 and None not in ends and abs(ends[1] - ends[0]) >= 1e-9:
+                expected[*key, metric] = (*ends, ends[1] - ends[0], "up" if ends[1] > ends[0] else "down")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in risk.trend_delta(past[1], hourly[0]).collect()}
+    assert found == expected and found
+
+
+def test_causes_and_evidence(past):
+    t, summary, anomalies, calibration = past
+    ev = Evidence(t)
+    modes = {(r.tenant_id, r.machine_id, r.detected_at): r.modes for r in risk.anomaly_failure_modes(anomalies).collect()}
+    texts = anomalies.collect()
+    assert modes == {(r.tenant_id, r.machine_id, r.detected_at): plain_modes(r.triggered_reasons) for r in texts}
+
+    documents = [(r.tenant_id, r.doc_id, set(r.failure_modes)) for r in
+                 risk_documents(t).select("tenant_id", "doc_id", "failure_modes").collect()]
+    rates = {r.mode: r.share_of_real_failures for r in failure_mode_rates(reference_clean(t.failure_reference)).collect()}
+    windows, events = by_machine(summary, "window_start"), by_machine(anomalies, "detected_at")
+    expected, cited = {}, {}
+    for key, found in events.items():
+        recent = [e for e in found if e.detected_at >= windows[key][-24:][0].window_start]
+        reasons = dict.fromkeys(x for e in recent[::-1] for x in e.triggered_reasons.split("; "))
+        for rank, reason in enumerate(reasons, 1):
+            named = plain_modes(reason)
+            docs = sorted(d for tenant, d, m in documents if tenant == key[0] and m & set(named))
+            expected[*key, reason] = (rank, named, docs, bool(docs), {m: rates[m] for m in named})
+            cited.setdefault(key, {}).update(dict.fromkeys(docs))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in ev.causes.collect()} == expected and expected
+
+    clean = maintenance_clean(t.maintenance_log)
+    history = {}
+    for r in sorted(clean.collect(), key=lambda r: (r.event_date, r.record_id), reverse=True):
+        history.setdefault((r.tenant_id, r.machine_id), []).append(r)
+    assert {(r.record_id, r.rank) for r in maintenance_history(clean).collect()} == {
+        (r.record_id, i) for rows in history.values() for i, r in enumerate(rows, 1)}
+    advice = {"HIGH": "inspect_now", "MEDIUM": "schedule_inspection", "LOW": "no_priority", "UNKNOWN": "insufficient_evidence"}
+    levels = {(r.tenant_id, r.machine_id): r.risk_level for r in ev.risk.collect()}
+    rows = ev.evidence.collect()
+    assert {(r.tenant_id, r.machine_id) for r in rows} == set(levels)
+    for r in rows:
+        key = (r.tenant_id, r.machine_id)
+        last = windows[key][-1] if key in windows else None
+        assert (r.risk_level, r.recommendation) == (levels[key], advice[levels[key]])
+        assert (r.latest_window_start, r.health_status) == (last and last.window_start, last and last.health_status)
+        assert r.citations == list(cited.get(key, {}))
+        assert [tuple(m) for m in r.maintenance] == [(m.event_date, m.event_type, m.resolved)
+                                                     for m in history.get(key, [])[:3]]
+
+
+def risk_documents(t):
+    from fleetspark.operators.documents import valid_documents
+    return valid_documents(t.maint_docs)
