@@ -61,11 +61,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) ->
 
     A document is contaminated when at least a twentieth of its words are hit.
     """
-    keyed = docs.select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("text_hash"),
-                        words(F.col("text")).alias("w"))
-    places = phrase_matches(keyed.select("doc_id", "text_hash", "w"), benchmark_windows(benchmark, size))
-    grouped = materialize(places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-                          .agg(F.sort_array(F.collect_list(F.struct("start", "window", "items"))).alias("places")))
+    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
+    read = materialize(docs.select(*key, words(F.col("text")).alias("w")))  # texts are cut into words once
+    places = phrase_matches(read.select(F.col("_id").alias("doc_id"), F.col("_hash").alias("text_hash"), "w"),
+                            benchmark_windows(benchmark, size))
+    grouped = (places.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+               .agg(F.sort_array(F.collect_list(F.struct("start", "window", "items"))).alias("places"),
+                    F.lit(None).cast("long").alias("n_words")))
+    counted = read.select("_id", "_hash", F.lit(None).cast(grouped.schema["places"].dataType).alias("places"),
+                          F.size("w").cast("long").alias("n_words"))
+    about = materialize(counted.unionByName(grouped).groupBy("_id", "_hash").agg(
+        F.max("n_words").alias("n_words"), F.first("places", ignorenulls=True).alias("places")))
+    joined = (docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
+              .join(about, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), "left"))
+    # Whole windows are compared only in texts with a candidate place, which are cut into words again.
+    joined = joined.withColumn("w", F.when(F.col("places").isNotNull(), words(F.col("document.text"))))
     exact = F.filter("places", lambda p: F.slice("w", p.start + 1, F.size(p.window)) == p.window)
     start = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end"))
 
@@ -74,12 +84,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 13) ->
         new = F.greatest(end - F.greatest(p.start, acc.end), F.lit(0))
         return F.struct((acc.hit + new).alias("hit"), F.greatest(end, acc.end).alias("end"))
 
-    joined = keyed.join(grouped, keyed["doc_id"].eqNullSafe(F.col("_id"))
-                        & (F.col("text_hash") == F.col("_hash")), "left")
     found = joined.withColumn("places", F.coalesce(exact, F.array()))
     hit = F.aggregate("places", start, cover, lambda acc: acc.hit.cast("long"))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("places", lambda p: p["items"]))))
-    return (found.withColumn("n_words", F.size("w").cast("long")).withColumn("n_hit", hit)
+    return (found.withColumn("n_hit", hit)
             .withColumn("items", items)
             .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
             .select("document", "n_words", "n_hit", "items", "contaminated"))
