@@ -9,7 +9,6 @@ machine" uses ``row_number() <= k``, which Spark plans as a per-partition
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
