@@ -1,10 +1,11 @@
 """Near-duplicate groups by an exact Jaccard join on word shingles.
 
-A text's set holds its distinct shingles as 64-bit hashes.  Equal texts are merged first.
-For the rest, each set's shingles are ordered from rare to common and a prefix is indexed:
-rare shingles one by one, common ones in pairs within hashed classes.  The prefix is longer
-than usual by one shingle per class, so two sets that are similar enough share a rare
-shingle or, by the pigeonhole principle, a pair.  Sets that meet are verified in full.
+A text's set holds its distinct shingles as 64-bit hashes; equal texts have one set.  Each
+set's shingles are ordered from rare to common and a prefix is indexed: rare shingles one by
+one, common ones in pairs within hashed classes.  A prefix that holds common shingles is
+longer by one shingle per class, so two sets that are similar enough share a rare shingle or,
+by the pigeonhole principle, a pair.  Keys that a single set holds are dropped at once.  Pairs
+of sets that meet are compared by small sketches, and those that may be similar in full.
 
 Sets that share an index key are first compared with one of them, the key's centre, twice
 over.  A set starts with the plainest of its centres and meets the others only where that
@@ -23,15 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType
 
 from fleetspark.session import materialize, ship_package
 
 SHINGLE = 5
 STAR_ROUNDS = 2
 SKETCH_WORDS = 16
+BROADCAST_IDS = 2_000_000  # more ids than that are joined by a shuffle
 BUCKETS = 1 << 18  # width of the table that tells rare shingles from common ones
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,23 +72,23 @@ def size_edges(largest: int) -> list[int]:
     return edges
 
 
-def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float, smaller: bool = False) -> np.ndarray:
-    """Keys under which a set is indexed; sets of similarity 0.8 or more share one.
+def _ranked(s: np.ndarray, counts: np.ndarray, common_from: float) -> tuple[np.ndarray, np.ndarray]:
+    """The set from rare to common shingles, and which of them are common."""
+    weight = counts[(s % np.uint64(BUCKETS)).astype(np.int64)]
+    order = np.argsort(weight, kind="stable")
+    return s[order], weight[order] >= common_from
 
-    The ``smaller`` set of such a pair has eight ninths of its shingles in the other, so
-    the keys of a shorter prefix are enough on its side.
-    Sets of fewer than four shingles are that similar only if they are equal.
-    """
+
+def _prefix_keys(s: np.ndarray, common: np.ndarray, smaller: bool) -> np.ndarray:
     if len(s) < 4:
         return _mixed(s.sum(keepdims=True)).view(np.int64) if len(s) else np.zeros(0, dtype=np.int64)
-    weight = counts[(s % np.uint64(BUCKETS)).astype(np.int64)]
-    order = np.lexsort((s, weight))
-    s, common = s[order], weight[order] >= common_from
+    unshared = len(s) - ((8 * len(s) + 8) // 9 if smaller else (8 * len(s) + 9) // 10)
+    if not common[:unshared + 1].any():  # the rarest shared shingle lies here and is rare in the other set too
+        return np.sort(s[:unshared + 1].view(np.int64))
     edges, keys = size_edges(len(s)), []
     for band in (len(edges) - 2, len(edges) - 1):
         classes = max(1, edges[band] // 16)
-        shared = (8 * len(s) + 8) // 9 if smaller else (8 * len(s) + 9) // 10
-        prefix = len(s) - shared + classes + 1
+        prefix = unshared + classes + 1
         head, many = s[:prefix], common[:prefix]
         keys.append(head[~many])
         often = head[many]
@@ -102,6 +104,16 @@ def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float, smaller: b
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
+def index_keys(s: np.ndarray, counts: np.ndarray, common_from: float, smaller: bool = False) -> np.ndarray:
+    """Keys under which a set is indexed; sets of similarity 0.8 or more share one.
+
+    The ``smaller`` set of such a pair has eight ninths of its shingles in the other, so
+    the keys of a shorter prefix are enough on its side.
+    Sets of fewer than four shingles are that similar only if they are equal.
+    """
+    return _prefix_keys(*_ranked(s, counts, common_from), smaller)
+
+
 def parity_sketch(s: np.ndarray) -> np.ndarray:
     """Per class of hashes, whether an odd number of them is in the set, as bits of 64-bit words.
 
@@ -111,13 +123,6 @@ def parity_sketch(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-@F.pandas_udf(StructType([StructField("n_shingles", LongType()), StructField("sketch", ArrayType(LongType()))]))
-def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [shingles(text) for text in batch]
-        yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "sketch": [parity_sketch(s) for s in sets]})
-
-
 @F.pandas_udf(BooleanType())
 def texts_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     last, known = None, None
@@ -130,43 +135,61 @@ def texts_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd
         yield pd.Series(out, dtype=bool)
 
 
-def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """In how many sets the shingles of each bucket occur, over all sets."""
+def _new_sets(batch: pd.DataFrame, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Id and shingles of every text that its task hasn't met before."""
+    for set_id, text in zip(batch["set_id"].tolist(), batch["text"]):
+        if set_id not in seen:
+            seen.add(set_id)
+            yield set_id, shingles(text)
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often the shingles of each bucket occur, over all texts; copies within a task count once."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BUCKETS, dtype=np.int64)
+        total, seen = np.zeros(BUCKETS, dtype=np.int64), set()
         for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, (shingles(text) % np.uint64(BUCKETS)).astype(np.int64), 1)
+            for _, s in _new_sets(batch, seen):
+                np.add.at(total, (s % np.uint64(BUCKETS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": used, "n": total[used]})
 
-    rows = sets.select("text").mapInPandas(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = texts.mapInPandas(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     table, found = np.zeros(BUCKETS, dtype=np.int64), rows.toPandas()
     table[found["bucket"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
     return table
 
 
-def _index(sets: DataFrame) -> DataFrame:
-    counts = _shingle_counts(sets)
-    shared = sets.sparkSession.sparkContext.broadcast((counts, 4 * counts.mean() + 8))
+def _described(texts: DataFrame) -> DataFrame:
+    """Size, rare shingles, sketch and index keys of every set; the first ``n_short`` keys are those of the shorter prefix.
+
+    A set occurs once for each task that met its text.
+    """
+    counts = _shingle_counts(texts)
+    shared = texts.sparkSession.sparkContext.broadcast((counts, 4 * counts.mean() + 8))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, common_from = shared.value
+        seen: set[int] = set()
         for batch in batches:
-            keys, odd, short = [np.zeros(0, dtype=np.int64)], [], [np.zeros(0, dtype=bool)]
-            for text in batch["text"]:
-                s = shingles(text)
-                keys.append(index_keys(s, counts, common_from))
-                short.append(np.isin(keys[-1], index_keys(s, counts, common_from, smaller=True)))
-                odd.append(int((counts[(s % np.uint64(BUCKETS)).astype(np.int64)] < common_from).sum()))
-            times = [len(k) for k in keys[1:]]
-            yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.repeat(batch["set_id"].to_numpy(), times),
-                                "n": np.repeat(batch["n_shingles"].to_numpy(), times), "odd": np.repeat(odd, times),
-                                "short": np.concatenate(short)})
+            rows = []
+            for set_id, s in _new_sets(batch, seen):
+                ranked, common = _ranked(s, *shared.value)
+                keys, short = _prefix_keys(ranked, common, False), _prefix_keys(ranked, common, True)
+                keys = np.concatenate([short, keys[~np.isin(keys, short)]])
+                rows.append((set_id, len(s), int((~common).sum()), parity_sketch(s), len(short), keys))
+            yield pd.DataFrame(rows, columns=["set_id", "n", "odd", "sketch", "n_short", "keys"])
+
+    return materialize(texts.mapInPandas(
+        run, "set_id long, n long, odd long, sketch array<long>, n_short int, keys array<long>"))
 
-    return materialize(sets.select("set_id", "n_shingles", "text")
-                       .mapInPandas(run, "key long, set_id long, n long, odd long, short boolean"))
+
+def _shared_keys(described: DataFrame) -> DataFrame:
+    """Index rows (``key``, ``set_id``, ``n``, ``odd``, ``short``) of the keys that several sets hold."""
+    rows = (described.select("set_id", "n", "odd", "n_short", F.posexplode("keys").alias("at", "key"))
+            .select("key", "set_id", "n", "odd", (F.col("at") < F.col("n_short")).alias("short")))
+    several = (rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+               .where("low <> high").select("key"))
+    return materialize(rows.join(several, "key", "left_semi").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -185,13 +208,27 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left = sets.select(F.col("set_id").alias("a"), F.col("text").alias("text_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("text").alias("text_b"))
-    return materialize(pairs.distinct().join(left, "a").join(right, "b")
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets are similar: first by their sketches, then in full."""
+    left, right = (sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"),
+                               F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    likely = materialize(pairs.distinct().join(left, "a").join(right, "b")
+                         .where(_may_be_similar("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"))
+    needed = materialize(likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct())
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
+    found = materialize(texts.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.min("text").alias("text")))
+    left, right = (found.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    return materialize(likely.join(left, "a").join(right, "b")
                        .where(texts_similar("text_a", "text_b")).select("a", "b"))
 
 
+def _may_be_similar(n: str, m: str, sketch: str, other: str) -> Column:
+    """Sets of similarity 0.8 have at most a ninth of their shingles unshared; most pairs fail that by their sketches."""
+    unshared = sum(F.bit_count(F.get(sketch, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i)))) for i in range(SKETCH_WORDS))
+    return 9 * unshared <= F.col(n) + F.col(m)
+
+
 def _in_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) whose sets the links found so far leave in different components."""
     left, right = (labels.select(F.col("set_id").alias(side), F.col("c").alias(f"c_{side}")) for side in "ab")
@@ -199,10 +236,10 @@ def _in_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
 
 
-def set_components(sets: DataFrame) -> DataFrame:
-    """Components (``set_id``, ``c``) of all linked sets among distinct ``sets``."""
+def set_components(described: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components (``set_id``, ``c``) of all linked sets."""
     fits = "10 * least(n, m) >= 8 * greatest(n, m)"
-    index = _index(sets).withColumn("c", F.col("set_id"))
+    index = _shared_keys(described).withColumn("c", F.col("set_id"))
     links = None
     for _ in range(STAR_ROUNDS):
         # The centre of a key is the set with the fewest rare shingles: of many edited copies, the plainest.
@@ -212,10 +249,10 @@ def set_components(sets: DataFrame) -> DataFrame:
         index = materialize(index.join(centres, "key"))
         pairs = materialize(index.where("c <> d").where(fits).select(F.col("set_id").alias("a"), "b", "plain").distinct())
         first = pairs.groupBy("a").agg(F.min(F.struct("plain", "b")).alias("s")).select("a", "s.b")
-        found = _verified(first, sets)
+        found = _verified(first, sets, texts)
         links = found if links is None else links.union(found)
         others = _in_components(pairs.join(first, ["a", "b"], "left_anti"), connected(links))
-        links = links.union(_verified(others, sets))
+        links = links.union(_verified(others, sets, texts))
         labels = connected(links)
         # A centre has met all sets of its key and is done there.
         index = (index.where("set_id <> b").select("key", "set_id", "n", "odd", "short").join(labels, "set_id", "left")
@@ -225,12 +262,10 @@ def set_components(sets: DataFrame) -> DataFrame:
     apart = materialize(index.join(mixed, "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"))
     other = apart.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"),
                          F.col("sketch").alias("other_sketch"))
-    # Sets of similarity 0.8 have at most a ninth of their shingles unshared; most pairs fail that by their sketches.
-    unshared = sum(F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))))
-                   for i in range(SKETCH_WORDS))
     rest = (apart.where("short").join(other, "key").where("n <= m and c <> d").where(fits)
-            .where(9 * unshared <= F.col("n") + F.col("m")))
-    more = _verified(rest.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")), sets)
+            .where(_may_be_similar("n", "m", "sketch", "other_sketch")))
+    more = _verified(rest.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")),
+                     sets, texts)
     return labels if more.isEmpty() else connected(links.union(more))
 
 
@@ -240,11 +275,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     The latter is the smallest ``doc_id`` of the near-duplicate group.
     """
     ship_package(docs.sparkSession)
-    sets = materialize(docs.groupBy(F.xxhash64("text").alias("set_id"))
-                       .agg(F.min("doc_id").alias("first_id"), F.min("text").alias("text"))
-                       .select("*", described("text").alias("found")).select("set_id", "first_id", "text", "found.*"))
-    labels = set_components(sets.where("n_shingles > 0"))
-    placed = (sets.select("set_id", "n_shingles", "first_id").join(labels, "set_id", "left")
+    texts = docs.select(F.xxhash64("text").alias("set_id"), "text")
+    described = _described(texts)
+    sets = materialize(described.select("set_id", "n", "sketch").dropDuplicates(["set_id"]))
+    labels = set_components(described, sets, texts)
+    first = docs.groupBy(F.xxhash64("text").alias("set_id")).agg(F.min("doc_id").alias("first_id"))
+    placed = (first.join(sets.select("set_id", F.col("n").alias("n_shingles")), "set_id").join(labels, "set_id", "left")
               .withColumn("c", F.coalesce("c", "set_id")))
     smallest = placed.groupBy("c").agg(F.min("first_id").alias("component_id"))
     found = materialize(placed.join(smallest, "c").select("set_id", "n_shingles", "component_id"))
