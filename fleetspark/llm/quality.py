@@ -2,8 +2,8 @@
 
 The model is counted on trusted text.  Its units are runs of up to three letters and runs
 of other signs, so that words the trusted text lacks can be judged too.  Counts stay in
-tables keyed by n-gram; documents meet them in joins.  A document is rejected when its
-perplexity lies beyond the range of trusted text in its language.
+tables keyed by the hash of an n-gram; documents meet them in joins.  A document is rejected
+when its perplexity lies beyond the range of trusted text in its language.
 
 Defined cases: a text without units (null, empty, white space) has null perplexity and is
 kept; so is all text in a language without trusted text, whose units the model can't know;
@@ -13,7 +13,9 @@ text; without any trusted text everything is kept; repeated rows get equal resul
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +26,11 @@ UNITS = r"\p{L}{1,3}|[^\p{L}\s]+"
 START = "<s>"
 
 
-def bigrams(docs: DataFrame, *keep: Column) -> DataFrame:
+def bigrams(texts: DataFrame, *keep: str) -> DataFrame:
     """One row per unit of every text: the columns ``keep``, ``before`` and ``unit``."""
     units = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(UNITS), F.lit(0))
-    pairs = F.zip_with(F.concat(F.array(F.lit(START)), F.col("_units")), "_units",
-                       lambda b, u: F.struct(b.alias("before"), u.alias("unit")))
-    rows = docs.select(*keep, units.alias("_units"))
-    return rows.select(*(c for c in rows.columns if c != "_units"), F.inline(pairs)).where("unit is not null")
+    rows = texts.select(*keep, units.alias("unit")).withColumn("before", F.concat(F.array(F.lit(START)), "unit"))
+    return rows.select(*keep, F.inline(F.arrays_zip("before", "unit"))).where("unit is not null")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -45,21 +45,30 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.05), i - 0.05) for i, d in enumerate(raw, 1)]
 
 
+def _cut(d: list[float]) -> Column:
+    return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+
+
 def train(trusted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float]:
-    """Tables of seen bigrams (``p``), contexts (``backoff``) and units (``p_unit``), and the floor for new units."""
-    counts = materialize(bigrams(trusted).groupBy("before", "unit")
-                         .agg(F.count("*").alias("n")))
-    d1, d2, d3 = _discounts(counts)
-    cut = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+    """Log-probabilities of seen bigrams, log-weights of contexts and log-probabilities of units, keyed by hash.
+
+    The last value is the log-probability of a new unit.  A unit's own probability rests on the
+    number of different units it follows, discounted like the bigrams and mixed with an even share.
+    """
+    counts = materialize(bigrams(trusted).groupBy("before", "unit").agg(F.count("*").alias("n")))
+    cut = _cut(_discounts(counts))
     contexts = counts.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("backoff"))
-    kinds = counts.count()
-    vocabulary = counts.select("unit").distinct().count()
-    floor = 0.5 / (kinds + 0.5 * (vocabulary + 1)) if kinds else 1.0
-    units = counts.groupBy("unit").agg(((F.count("*") + 0.5) / (kinds + 0.5 * (vocabulary + 1))).alias("p_unit"))
+    follows = materialize(counts.groupBy("unit").agg(F.count("*").alias("n")))
+    cut_unit = _cut(_discounts(follows))
+    kinds, vocabulary, spare = follows.agg(F.sum("n"), F.count("*"), F.sum(cut_unit)).first()
+    floor = spare / kinds / (vocabulary + 1) if kinds else 1.0
+    units = follows.select("unit", ((F.col("n") - cut_unit) / F.lit(kinds or 1) + floor).alias("p_unit"))
+    p = (F.col("n") - cut) / F.col("total") + F.col("backoff") * F.col("p_unit")
     seen = (counts.join(contexts, "before").join(units, "unit")
-            .select("before", "unit", ((F.col("n") - cut) / F.col("total")
-                                       + F.col("backoff") * F.col("p_unit")).alias("p")))
-    return materialize(seen), materialize(contexts.select("before", "backoff")), materialize(units), floor
+            .select(F.xxhash64("before", "unit").alias("pair"), F.log(p).alias("log_p")))
+    return (materialize(seen),
+            materialize(contexts.select(F.xxhash64("before").alias("context"), F.log("backoff").alias("log_backoff"))),
+            materialize(units.select(F.xxhash64("unit").alias("single"), F.log("p_unit").alias("log_unit"))), math.log(floor))
 
 
 def _small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
@@ -67,38 +76,40 @@ def _small(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
 
 
-def perplexity(docs: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame, float]) -> DataFrame:
-    """One row per distinct ``doc_id`` and text hash with units: its ``perplexity``."""
+def perplexity(texts: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame, float]) -> DataFrame:
+    """The ``perplexity`` of every distinct ``text_hash`` whose ``text`` has units."""
     seen, contexts, units, floor = model
-    rows = bigrams(docs, F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    p = F.coalesce("p", F.coalesce("backoff", F.lit(1.0)) * F.coalesce("p_unit", F.lit(floor)))
-    return (rows.join(_small(seen), ["before", "unit"], "left").join(_small(contexts), "before", "left")
-            .join(_small(units), "unit", "left")
-            .groupBy("doc_id", "text_hash").agg(F.exp(-F.avg(F.log(p))).alias("perplexity")))
+    rows = bigrams(texts, "text_hash").select("text_hash", F.xxhash64("before", "unit").alias("pair"),
+                                              F.xxhash64("before").alias("context"), F.xxhash64("unit").alias("single"))
+    log_p = F.coalesce("log_p", F.coalesce("log_backoff", F.lit(0.0)) + F.coalesce("log_unit", F.lit(floor)))
+    return (rows.join(_small(seen), "pair", "left").join(_small(contexts), "context", "left")
+            .join(_small(units), "single", "left")
+            .groupBy("text_hash").agg(F.exp(-F.avg(log_p)).alias("perplexity")))
 
 
-def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, margin: float = 2.0) -> DataFrame:
+def classify(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.98, margin: float = 2.0,
+             keep: Sequence[str] = ("*",)) -> DataFrame:
     """Each row as ``document``, with ``perplexity`` and ``accepted``.
 
     Three quarters of the trusted texts are counted.  The others, new to the model, set the
     limit of each language: ``margin`` times the ``quantile`` of their perplexities.
+    ``keep`` names the columns that ``document`` holds; ``lang`` must be among them.
     """
-    rows = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_hash"))
-    docs = docs.select("doc_id", "lang", "text")
-    trusted_ids = trusted_ids.select("doc_id").distinct()
-    trusted = docs.join(trusted_ids, "doc_id", "left_semi")
-    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    scores = materialize(perplexity(docs, train(trusted.where(~held_out))))
-    scored = rows.join(scores.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_h"), "perplexity"),
-                       F.col("document.doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_h")), "left")
-    known = (trusted.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), held_out.alias("held_out"))
-             .join(scores, ["doc_id", "text_hash"]))
-    level = F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), F.lit(quantile), F.lit(10000)) * margin
-    overall = F.lit(known.agg(level.alias("_any")).first()["_any"]).cast("double")
-    limits = (known.where("lang is not null").groupBy(F.col("lang").alias("_lang"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows = docs.select(F.struct(*keep).alias("document"), text_hash)
+    trusted_ids = _small(materialize(trusted_ids.select("doc_id").distinct()))
+    counted = F.pmod("text_hash", F.lit(4)) != 0
+    trusted = docs.select("doc_id", "text", text_hash).where(counted).join(trusted_ids, "doc_id", "left_semi")
+    scores = materialize(perplexity(docs.select(text_hash, "text"), train(trusted)))
+    held_out = (docs.select("doc_id", "lang", text_hash).join(trusted_ids, "doc_id", "left_semi")
+                .join(scores, "text_hash").withColumn("perplexity", F.when(~counted, F.col("perplexity"))))
+    level = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000)) * margin
+    overall = F.lit(held_out.agg(level.alias("_any")).first()["_any"]).cast("double")
+    limits = (held_out.where("lang is not null").groupBy(F.col("lang").alias("_lang"))
               .agg(F.coalesce(level, overall).alias("_limit")))
     limit = F.when(F.col("document.lang").isNull(), overall).otherwise(F.col("_limit"))
-    return (scored.join(limits, F.col("document.lang") == F.col("_lang"), "left")
+    return (rows.join(_small(scores), "text_hash", "left")
+            .join(_small(materialize(limits)), F.col("document.lang") == F.col("_lang"), "left")
             .select("document", "perplexity", F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
 
 
@@ -106,5 +117,5 @@ def document_quality_at(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "lang", "text")
     labels = spark.read.parquet(os.path.join(root, "labels.parquet"))
-    return classify(docs, labels.where("quality = 1")).select(
-        "document.doc_id", "document.lang", "perplexity", "accepted")
+    return classify(docs, labels.where("quality = 1"), keep=["doc_id", "lang"]).select(
+        "document.*", "perplexity", "accepted")
