@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fleetspark.operators.documents import STOP_WORDS, Corpus
 from fleetspark.operators.retrieval import LexicalIndex
 from fleetspark.operators.settings import tenant_calibration
+from fleetspark.operators.tiles import SLICE_ROWS, best_columns, tiles
 from fleetspark.session import ship_package
 from fleetspark.sources import Tables
 
@@ -119,16 +120,15 @@ def embed_corpus_and_questions(chunks: DataFrame, questions: DataFrame, term_vec
 
 def _tile(k: int, floor: float):
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or p.empty:
-            return pd.DataFrame({"tenant_id": [], "query_id": [], "chunk_id": [], "score": []})
-        scores = np.vstack(q["embedding"].to_numpy()) @ np.vstack(p["embedding"].to_numpy()).T
-        chunk, take = p["chunk_id"].to_numpy(), min(k, scores.shape[1])
-        least = np.maximum(-np.partition(-scores, take - 1, axis=1)[:, take - 1], floor)
-        row, column = np.nonzero(scores >= least[:, None])
-        found = pd.DataFrame({"tenant_id": q["tenant_id"].to_numpy()[row], "query_id": q["query_id"].to_numpy()[row],
-                              "chunk_id": chunk[column], "score": scores[row, column]})
-        best = found.sort_values(["score", "chunk_id"], ascending=[False, True], kind="stable")
-        return best.groupby("query_id", sort=False).head(k)
+        p = p.sort_values("chunk_id", ignore_index=True)
+        found = [q[["tenant_id", "query_id"]].head(0).assign(chunk_id="", score=0.0)]
+        for start in range(0, len(q) if len(p) else 0, SLICE_ROWS):
+            part = q.iloc[start:start + SLICE_ROWS]
+            scores = np.vstack(part["embedding"].to_numpy()) @ np.vstack(p["embedding"].to_numpy()).T
+            row, column = best_columns(np.where(scores >= floor, scores, -np.inf), k)
+            found.append(part[["tenant_id", "query_id"]].iloc[row].assign(chunk_id=p["chunk_id"].to_numpy()[column],
+                                                                          score=scores[row, column]))
+        return pd.concat(found[1:] or found, ignore_index=True)
     return run
 
 
@@ -142,22 +142,10 @@ def nearest_passages(queries: DataFrame, passages: DataFrame, k: int = DEFAULT_K
     """
     q = queries.where(F.col("embedding").isNotNull()).select("query_id", "tenant_id", "embedding")
     p = passages.where(F.col("embedding").isNotNull()).select("tenant_id", "chunk_id", "embedding")
-    blocks = F.ceil(F.count("*") / block_rows).cast("int")
-    grid = (q.groupBy("tenant_id").agg(blocks.alias("_across"))
-            .join(p.groupBy("tenant_id").agg(blocks.alias("_down")), "tenant_id"))
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-
-    q = q.join(grid, "tenant_id").select("tenant_id", "query_id", "embedding", every("_down").alias("_p"),
-                                         F.pmod(F.xxhash64("query_id"), "_across").alias("_q"))
-    p = p.join(grid, "tenant_id").select("tenant_id", "chunk_id", "embedding", every("_across").alias("_q"),
-                                         F.pmod(F.xxhash64("chunk_id"), "_down").alias("_p"))
-    tile = ["tenant_id", "_q", "_p"]
     ship_package(queries.sparkSession)
     kind = dict(queries.dtypes)["query_id"]
-    found = (q.groupBy(*tile).cogroup(p.groupBy(*tile))
-             .applyInPandas(_tile(k, floor), f"tenant_id string, query_id {kind}, chunk_id string, score double"))
+    found = tiles(q, ["query_id"], p, block_rows, block_rows).applyInPandas(
+        _tile(k, floor), f"tenant_id string, query_id {kind}, chunk_id string, score double")
     best = Window.partitionBy("tenant_id", "query_id").orderBy(F.col("score").desc(), "chunk_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "tenant_id", "rank", "chunk_id", "score"))

@@ -83,6 +83,27 @@ def test_tiles_give_the_same_ranks(spark):
     assert all(whole[i, 1] == f"c{i:03}" for i in range(60))
 
 
+@pytest.fixture
+def partitions_kept_apart(spark):
+    """As with large tables: rows meet by their keys alone, as small partitions aren't put together."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_queries_meet_passages_in_every_partition(spark, partitions_kept_apart):
+    passages = spark.createDataFrame([(f"t{i}", f"c{j}", [1.0, 0.0]) for i in range(12) for j in range(3)],
+                                     "tenant_id string, chunk_id string, embedding array<double>")
+    queries = spark.createDataFrame([(3 * i + j, f"t{i}", [1.0, 0.0]) for i in range(12) for j in range(3)],
+                                    "query_id long, tenant_id string, embedding array<double>")
+    for rows in (1000, 1):
+        found = nearest_passages(queries, passages, 2, 0.5, rows).collect()
+        assert sorted((r.tenant_id, r.rank, r.chunk_id) for r in found) == sorted(
+            (f"t{i}", rank, f"c{rank - 1}") for i in range(12) for _ in range(3) for rank in (1, 2))
+
+
 def test_index_update_keeps_replaces_and_drops(spark, words, tmp_path):
     path = str(tmp_path / "index")
 
