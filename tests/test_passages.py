@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators.documents import STOP_WORDS
-from fleetspark.operators.embeddings import (embed_texts_at, nearest_passages, retrieval_backend_compare_at,
-                                             text_vectors)
+from fleetspark.operators.embeddings import (embed_texts_at, nearest_passages, retrieval_backend_compare,
+                                             retrieval_backend_compare_at, text_vectors)
 from fleetspark.plans import passages as index
 from fleetspark.plans.jobs import document_ingest, saved_chunks
 from fleetspark.sources import Tables
@@ -119,6 +119,19 @@ def test_index_update_keeps_replaces_and_drops(spark, words, tmp_path):
     assert found == {("a", "1"): [1.0, 0.0], ("a", "3"): [0.0, -1.0], ("007", "1"): [0.0, 1.0]}
 
 
+def test_backends_are_compared_in_every_partition(spark, words, partitions_kept_apart):
+    tenants = [f"t{i}" for i in range(8)]
+    chunks = spark.createDataFrame([(t, f"{d}--000", d, "sop", ["TWF"], text) for t in tenants
+                                    for d, text in (("A", "wear"), ("B", "pump"))],
+                                   "tenant_id string, chunk_id string, doc_id string, doc_type string, "
+                                   "failure_modes array<string>, index_text string")
+    cases = spark.createDataFrame([(i, t, "Pump", "B", 1) for i, t in enumerate(tenants)],
+                                  "case_id long, tenant_id string, query string, expected_doc_id string, within_top int")
+    floors = spark.createDataFrame([(t, 0.5) for t in tenants], "tenant_id string, coverage_floor double")
+    found = retrieval_backend_compare(cases, chunks, floors, words).collect()
+    assert {(r.tenant_id, r.lexical_rank, r.dense_rank) for r in found} == {(t, 1, 1) for t in tenants}
+
+
 def test_every_text_keeps_its_row_and_dense_search_finds_cases(spark, sf_dir):
     t = Tables(spark, sf_dir)
     embedded = embed_texts_at(spark, sf_dir)
