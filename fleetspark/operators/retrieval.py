@@ -1,46 +1,104 @@
 """Lexical (BM25) retrieval for many queries at once, per tenant corpus.
 
-Query terms are joined to the postings of the same tenant on (tenant, term), so
-only chunks sharing a term are ever scored; statistics (idf, average length)
-always cover the tenant's whole corpus, before any filter.  Top-k per query is a
-``row_number() <= k`` window.
+Common words link nearly every query to nearly every chunk of its tenant, so queries and chunks
+meet in tiles: a task scores a block of queries against a block of chunks, and only the best k
+chunks of each query leave it.  Statistics (idf, average length) always cover the tenant's whole
+corpus, before any filter.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetspark.operators.documents import Corpus, chunk_postings, tokens
+from fleetspark.operators.documents import Corpus, tokens
 from fleetspark.operators.risk import Evidence
 from fleetspark.operators.settings import tenant_calibration
-from fleetspark.session import materialize
+from fleetspark.operators.tiles import SLICE_ROWS, best_columns, tiles
+from fleetspark.session import materialize, ship_package
 from fleetspark.sources import Tables
 
 K1 = 1.5
 B = 0.75
 DEFAULT_K = 5
+QUERY_ROWS = 1 << 14   # queries in one tile
+CHUNK_ROWS = 1 << 12   # chunks in one tile
+COMMON = 16            # a word in more than one of so many chunks gets a value for every chunk
+
+
+def _word_rows(words: pd.Index, chunks: pd.DataFrame) -> list[tuple[np.ndarray | slice, np.ndarray, np.ndarray | int]]:
+    """Per word: the places of the chunks that have it, its weight there, and 1 where it occurs."""
+    n, length = len(chunks), chunks["_tok"].map(len).to_numpy()
+    word = words.get_indexer(np.concatenate(chunks["_tok"].to_numpy()))
+    at = np.repeat(np.arange(n), length)[word >= 0]
+    found, tf = np.unique(word[word >= 0] * n + at, return_counts=True)
+    word, at = np.divmod(found, n)
+    weight = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[at] / chunks["avg_len"].to_numpy()[at]))
+    ends = np.searchsorted(word, np.arange(len(words) + 1))
+    rows = []
+    for start, end in zip(ends, ends[1:]):
+        places, values = at[start:end], weight[start:end]
+        if len(places) * COMMON > n:
+            full, here = np.zeros(n), np.zeros(n, dtype=np.int32)
+            full[places], here[places] = values, 1
+            rows.append((slice(None), full, here))
+        else:
+            rows.append((places, values, 1))
+    return rows
+
+
+def _best_chunks(key: list[str], k: int):
+    """The best ``k`` chunks of a tile for each of its queries."""
+    def run(queries: pd.DataFrame, chunks: pd.DataFrame) -> pd.DataFrame:
+        chunks = chunks.sort_values("chunk_id", ignore_index=True)
+        found = []
+        if len(queries) and len(chunks):
+            words = pd.Index(np.unique(np.concatenate(queries["_words"].to_numpy())))
+            rows = _word_rows(words, chunks)
+            modes = {mode: np.array([m is not None and mode in m for m in chunks["failure_modes"]])
+                     for mode in queries["_mode"].dropna().unique()}
+        for start in range(0, len(queries) if len(chunks) else 0, SLICE_ROWS):
+            part = queries.iloc[start:start + SLICE_ROWS]
+            scores, cover = np.zeros((len(part), len(chunks))), np.zeros((len(part), len(chunks)))
+            asked = zip(part["_words"], part["_factors"], part["_distinct"], part["_mode"])
+            for i, (said, factors, distinct, mode) in enumerate(asked):
+                hits = np.zeros(len(chunks), dtype=np.int32)
+                for word, factor in zip(words.get_indexer(said), factors):
+                    places, weight, here = rows[word]
+                    scores[i, places] += factor * weight
+                    hits[places] += here
+                cover[i] = hits / distinct
+                if mode in modes:
+                    scores[i, ~modes[mode]] = 0
+            floors = part["_floor"].to_numpy()[:, None]
+            row, column = best_columns(np.where((scores > 0) & (cover >= floors), scores, -np.inf), k)
+            found.append(part[[*key, "tenant_id"]].iloc[row].assign(
+                chunk_id=chunks["chunk_id"].to_numpy()[column], score=scores[row, column], coverage=cover[row, column]))
+        if not found:
+            return queries[[*key, "tenant_id"]].head(0).assign(chunk_id="", score=0.0, coverage=0.0)
+        return pd.concat(found, ignore_index=True)
+    return run
 
 
 class LexicalIndex:
-    """Postings and statistics of every tenant's chunks, written once for all searches."""
+    """Words and statistics of every tenant's chunks, written once for all searches."""
 
     def __init__(self, chunks: DataFrame):
-        self.chunks = chunks = materialize(chunks)
-        postings, lengths = chunk_postings(chunks)
-        tenant = lengths.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n_chunks"),
-                                                  F.avg("len").alias("avg_len"))
-        df = postings.groupBy("tenant_id", "term").agg(F.count(F.lit(1)).alias("df"))
-        idf = df.join(tenant, "tenant_id").select(
+        self.chunks = materialize(chunks.withColumn("_tok", tokens(F.col("index_text"))))
+        tenant = self.chunks.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n_chunks"),
+                                                      F.avg(F.size("_tok")).alias("avg_len"))
+        self.lengths = tenant.select("tenant_id", "avg_len")
+        df = (self.chunks.select("tenant_id", F.explode(F.array_distinct("_tok")).alias("term"))
+              .groupBy("tenant_id", "term").agg(F.count(F.lit(1)).alias("df")))
+        self.idf = materialize(df.join(tenant, "tenant_id").select(
             "tenant_id", "term",
-            F.log(F.lit(1.0) + (F.col("n_chunks") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"))
-        self.postings = materialize(postings.join(lengths, ["tenant_id", "chunk_id"])
-                                    .join(tenant.select("tenant_id", "avg_len"), "tenant_id")
-                                    .join(idf, ["tenant_id", "term"]))
+            F.log(F.lit(1.0) + (F.col("n_chunks") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf")))
 
     def search(self, queries: DataFrame, key: list[str], floors: DataFrame, k: int = DEFAULT_K,
-               doc_type: str | None = None, doc_id: str | None = None,
-               failure_mode: str | None = None) -> DataFrame:
+               doc_type: str | None = None, doc_id: str | None = None, failure_mode: str | None = None,
+               query_rows: int = QUERY_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         """Top-k chunks per query.
 
         ``queries`` has the ``key`` columns (unique within a tenant), ``tenant_id``, ``text`` and optionally a
@@ -48,37 +106,34 @@ class LexicalIndex:
         tenant_id -> coverage_floor.  Returns key, tenant_id, rank, chunk_id, doc_id,
         score, coverage.
         """
-        has_mode = "mode_filter" in queries.columns
-        q = queries.select(*key, "tenant_id", tokens(F.col("text")).alias("_tok"),
-                           *(["mode_filter"] if has_mode else []))
-        q = q.select("*", F.size(F.array_distinct("_tok")).alias("_distinct"))
-        terms = (q.select(*key, "tenant_id", "_distinct", F.explode("_tok").alias("term"))
-                 .groupBy(*key, "tenant_id", "_distinct", "term").agg(F.count(F.lit(1)).alias("qtf")))
-        tf, length, avg = F.col("tf"), F.col("len"), F.col("avg_len")
-        part = F.col("idf") * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / avg))
-        matched = terms.join(self.postings, ["tenant_id", "term"])
-        scored = matched.groupBy(*key, "tenant_id", "_distinct", "chunk_id").agg(
-            F.sum(F.col("qtf") * part).alias("score"), F.count(F.lit(1)).alias("_hits"))
-        meta = self.chunks.select("tenant_id", "chunk_id", "doc_id", "doc_type", "failure_modes")
-        scored = scored.join(meta, ["tenant_id", "chunk_id"])
-        if has_mode:
-            scored = scored.join(q.select(*key, "tenant_id", "mode_filter"), [*key, "tenant_id"])
-            scored = scored.where(F.col("mode_filter").isNull()
-                                  | F.array_contains("failure_modes", F.upper(F.col("mode_filter"))))
+        mode = F.upper("mode_filter") if "mode_filter" in queries.columns else F.lit(None).cast("string")
+        per = list(dict.fromkeys([*key, "tenant_id"]))
+        q = queries.select(*per, mode.alias("_mode"), tokens(F.col("text")).alias("_tok"))
+        q = q.select(*per, "_mode", F.size(F.array_distinct("_tok")).alias("_distinct"), F.explode("_tok").alias("term"))
+        words = (q.groupBy(*per, "_mode", "_distinct", "term").agg(F.count(F.lit(1)).alias("qtf"))
+                 .join(self.idf, ["tenant_id", "term"])
+                 .groupBy(*per, "_mode", "_distinct")
+                 .agg(F.array_sort(F.collect_list(F.struct("term", (F.col("qtf") * F.col("idf")).alias("factor")))).alias("_w")))
+        asked = words.join(F.broadcast(floors), "tenant_id", "left").select(
+            *per, "_mode", "_distinct", F.coalesce("coverage_floor", F.lit(0.3)).alias("_floor"),
+            F.col("_w.term").alias("_words"), F.col("_w.factor").alias("_factors"))
+        chosen = self.chunks.where(F.size("_tok") > 0)
         if doc_type is not None:
-            scored = scored.where(F.col("doc_type") == doc_type)
+            chosen = chosen.where(F.col("doc_type") == doc_type)
         if doc_id is not None:
-            scored = scored.where(F.col("doc_id") == doc_id)
+            chosen = chosen.where(F.col("doc_id") == doc_id)
         if failure_mode is not None:
-            scored = scored.where(F.array_contains("failure_modes", failure_mode.upper()))
-        coverage = F.col("_hits") / F.col("_distinct")
-        scored = (scored.join(F.broadcast(floors), "tenant_id", "left")
-                  .withColumn("coverage", coverage)
-                  .where((F.col("score") > 0)
-                         & (F.col("coverage") >= F.coalesce(F.col("coverage_floor"), F.lit(0.3)))))
-        w = Window.partitionBy(*key, "tenant_id").orderBy(F.col("score").desc(), F.col("chunk_id"))
-        return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-                .select(*key, "tenant_id", "rank", "chunk_id", "doc_id", "score", "coverage"))
+            chosen = chosen.where(F.array_contains("failure_modes", failure_mode.upper()))
+        chosen = chosen.select("tenant_id", "chunk_id", "failure_modes", "_tok").join(self.lengths, "tenant_id")
+        ship_package(queries.sparkSession)
+        types = dict(queries.dtypes)
+        found = tiles(asked, key, chosen, query_rows, chunk_rows).applyInPandas(
+            _best_chunks([c for c in per if c != "tenant_id"], k),
+            ", ".join(f"{c} {types[c]}" for c in per) + ", chunk_id string, score double, coverage double")
+        w = Window.partitionBy(*per).orderBy(F.col("score").desc(), F.col("chunk_id"))
+        best = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        return best.join(self.chunks.select("tenant_id", "chunk_id", "doc_id"), ["tenant_id", "chunk_id"]).select(
+            *per, "rank", "chunk_id", "doc_id", "score", "coverage")
 
 
 def bm25_topk(questions: DataFrame, chunks: DataFrame, calibration: DataFrame, k: int = DEFAULT_K,

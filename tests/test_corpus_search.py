@@ -154,6 +154,23 @@ def test_corpus_statistics_and_search(corpus):
                 assert [r.chunk_id for r in mine[:-1]] == [c for _, c in best[:-1]]
 
 
+def test_lexical_search_in_tiles_gives_the_same_ranks(spark):
+    """Every query shares a word with every chunk, and small tiles find what one tile finds."""
+    chunks = spark.createDataFrame([(t, f"D{i}--000", f"D{i}", "sop", ["TWF"] if i % 2 else None, f"pump w{i % 5} w{i % 7} " * (i % 3 + 1))
+                                    for t in ("a", "b") for i in range(40)],
+                                   "tenant_id string, chunk_id string, doc_id string, doc_type string, "
+                                   "failure_modes array<string>, index_text string")
+    queries = spark.createDataFrame([(i, t, f"Pump w{i % 7} w{i % 7} absent", "twf" if i % 4 == 0 else None)
+                                     for t in ("a", "b") for i in range(12)],
+                                    "query_id long, tenant_id string, text string, mode_filter string")
+    floors = spark.createDataFrame([("a", 0.5)], "tenant_id string, coverage_floor double")
+    index = retrieval.LexicalIndex(chunks)
+    whole, tiled = ({tuple(r) for r in index.search(queries, ["query_id"], floors, 3, **rows).collect()}
+                    for rows in ({}, {"query_rows": 5, "chunk_rows": 6}))
+    assert whole == tiled and len(whole) == 2 * 12 * 3
+    assert all(int(r[4][1:]) % 2 for r in whole if r[0] % 4 == 0)  # only chunks of the wanted failure mode
+
+
 def test_retrieval_evaluation(corpus):
     t, _, _ = corpus
     calibration = tenant_calibration(t.tenant_settings, t.sensor_registry)
