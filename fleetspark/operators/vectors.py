@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetspark.operators.tiles import SLICE_ROWS, best_columns
 from fleetspark.session import materialize, ship_package
 from fleetspark.sources import Tables
 
@@ -30,8 +31,8 @@ def _tile_topk(k: int, floor: float, same_label: bool):
                               "score": pd.Series([], dtype="float64")})
         if queries.empty or cands.empty:
             return empty
-        out = []
-        cands = cands.assign(_dim=cands["embedding"].map(len))
+        found = [empty]
+        cands = cands.sort_values("vec_id").assign(_dim=lambda c: c["embedding"].map(len))
         queries = queries.assign(_dim=queries["embedding"].map(len))
         for dim, qg in queries.groupby("_dim"):
             cg = cands[cands["_dim"] == dim]
@@ -43,25 +44,18 @@ def _tile_topk(k: int, floor: float, same_label: bool):
             qok, cok = qn > 0, cn > 0
             qm, qg, qn = qm[qok], qg[qok], qn[qok]
             cm, cg, cn = cm[cok], cg[cok], cn[cok]
-            if len(qg) == 0 or len(cg) == 0:
+            if len(cg) == 0:
                 continue
-            sims = (qm @ cm.T) / np.outer(qn, cn)
-            qid = qg["vec_id"].to_numpy()
-            cid = cg["vec_id"].to_numpy()
-            mask = (qid[:, None] != cid[None, :]) & (sims >= floor)
-            if same_label:
-                mask &= qg["label"].to_numpy()[:, None] == cg["label"].to_numpy()[None, :]
-            sims = np.where(mask, sims, -np.inf)
-            take = min(k, sims.shape[1])
-            least = -np.partition(-sims, take - 1, axis=1)[:, take - 1]
-            for r in range(len(qid)):
-                near = np.flatnonzero(sims[r] >= least[r])
-                for c in near[np.lexsort((cid[near], -sims[r, near]))[:take]]:
-                    if np.isfinite(sims[r, c]):
-                        out.append((int(qid[r]), int(cid[c]), float(sims[r, c])))
-        if not out:
-            return empty
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
+            qid, cid = qg["vec_id"].to_numpy(), cg["vec_id"].to_numpy()
+            for start in range(0, len(qg), SLICE_ROWS):
+                part = slice(start, start + SLICE_ROWS)
+                sims = (qm[part] @ cm.T) / np.outer(qn[part], cn)
+                mask = (qid[part, None] != cid[None, :]) & (sims >= floor)
+                if same_label:
+                    mask &= qg["label"].to_numpy()[part, None] == cg["label"].to_numpy()[None, :]
+                row, column = best_columns(np.where(mask, sims, -np.inf), k)
+                found.append(pd.DataFrame({"query_id": qid[part][row], "vec_id": cid[column], "score": sims[row, column]}))
+        return pd.concat(found[1:] or found, ignore_index=True)
     return run
 
 
@@ -133,14 +127,12 @@ def _signatures(bits: int, tables: int, seed: int):
             if pdf.empty:
                 yield pdf.assign(_table=pd.Series([], dtype="int32"), _bucket=pd.Series([], dtype="int64"))
                 continue
-            rows = []
             for dim, same in pdf.groupby(pdf["embedding"].map(len)):
                 planes = np.random.default_rng([seed, dim]).standard_normal((tables, bits, dim))
                 m = np.vstack(same["embedding"].to_numpy()).astype(np.float64)
-                for t in range(tables):
+                for t in range(tables):  # one at a time: all tables together are many times the batch
                     code = ((m @ planes[t].T) > 0).astype(np.int64) @ weights
-                    rows.append(same.assign(_table=np.int32(t), _bucket=code))
-            yield pd.concat(rows, ignore_index=True)
+                    yield same.assign(_table=np.int32(t), _bucket=code)
     return sign
 
 

@@ -1,8 +1,10 @@
 """Exact vector search against a brute-force numpy computation; upsert laws."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from fleetspark.operators import vectors as vector_search
 from fleetspark.operators.vectors import vector_topk, vector_upsert
 from fleetspark.sources import Tables
 
@@ -54,3 +56,10 @@ def test_approx_topk_recall_and_exact_scores(spark, small_dir, floor):
     if exact:
         recall = len(set(exact) & set(found)) / len(exact)
         assert recall >= 0.9
+
+
+def test_hash_tables_leave_one_at_a_time():
+    """Many tables of a batch at once would hold the batch as many times."""
+    batch = pd.DataFrame({"vec_id": range(50), "embedding": list(np.eye(50)), "label": 0})
+    parts = list(vector_search._signatures(4, 6, 1)([batch]))
+    assert [len(p) for p in parts] == [50] * 6 and sorted(p["_table"].iloc[0] for p in parts) == list(range(6))
