@@ -63,7 +63,7 @@ class ServingStore:
     def read(self, table: str) -> DataFrame:
         """A stored table, empty before the first load."""
         if not path_exists(self.spark, self.path(table)):
-            return self.spark.createDataFrame([], SCHEMAS[table])
+            return self.spark.createDataFrame([], SCHEMAS[table]).limit(0)  # known to be empty: joins with it cost nothing
         return read_stored(self.spark, self.path(table), SCHEMAS[table], PARTITIONS.get(table, TENANT_MONTH))
 
     def new_readings(self, arrivals: DataFrame) -> tuple[DataFrame, int]:
@@ -116,7 +116,7 @@ class ServingStore:
             stored = stored.join(F.broadcast(months), TENANT_MONTH, "left_semi")  # a row per tenant and month
         stored = stored.join(start, TM).where(F.col("ts") >= F.col("_from"))
         columns = [*KEY, "value"]
-        return materialize(stored.select(*columns).unionByName(new.join(first, TM, "left_semi").select(*columns)))
+        return stored.select(*columns).unionByName(new.join(first, TM, "left_semi").select(*columns))
 
     def _replace_from(self, table: str, kept: DataFrame, first: DataFrame, at: str) -> None:
         """Replace each affected machine's rows since ``_h`` by ``kept``, rewriting only partitions that change."""
