@@ -10,6 +10,7 @@ each on their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -18,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ TOKENS_PER_ROUND = 1 << 24  # and their tokens, four bytes each
 ROWS_PER_BATCH = 1 << 11
 KNOWN_WORDS = 1 << 18  # words whose ids are kept for reuse at a time
 _BLANK = re.compile(r"[ \n\t]+")
+WORD_END = "</w>"
+# How a vocabulary of lower-case words cuts texts: runs of letters, single digits, runs of other signs.
+LOWER_WORDS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+_NUMBERS = r"\xb2\xb3\xb9\xbc-\xbe"  # signs like superscript two, which Python counts as word characters
+_PIECE = re.compile(rf"[^\W\d_{_NUMBERS}]+|'(?:s|t|re|ve|m|ll|d)|[\d{_NUMBERS}]|(?:[^\w\t-\r \x85\xa0]|_)+")
+# Outside these Latin, Cyrillic, Japanese and Chinese characters and signs, composing and lower-casing need the tokenizer.
+_OTHER = re.compile("[^\x00-\u024f\u0400-\u0481\u048a-\u04ff\u2010-\u2027\u2030-\u205e\u20a0-\u20bf"
+                    "\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5]")
 _COLUMNS = ("doc_id long, start long, length long, ids array<int>, doc_tokens long, "
             "sequence_id long, offset long")
 
@@ -100,6 +117,62 @@ class WordEncoder:
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
 
+def merge_ranks(tokenizer_json: str) -> dict[bytes, int] | None:
+    """Token ids by bytes, a space standing for the end of a word; None if ids alone don't say how words are merged.
+
+    Merging the neighbours whose joint token has the lowest id gives the tokenizer's own result if ids rise along
+    the list of merges and every token is what its characters merge to.
+    """
+    found = json.loads(tokenizer_json)
+    model = found["model"]
+    if (any(found[part] != rule for part, rule in LOWER_WORDS.items()) or model["type"] != "BPE"
+            or model["end_of_word_suffix"] != WORD_END or model["dropout"] or model["ignore_merges"]
+            or any(token["normalized"] for token in found["added_tokens"])):
+        return None
+    signs = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in such files
+    others = [b for b in range(256) if b not in signs]
+    byte = {chr(b): b for b in signs} | {chr(256 + i): b for i, b in enumerate(others)}
+    merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    order = {pair: i for i, pair in enumerate(merges)}
+    vocab, last = model["vocab"], -1
+    for start in (*byte, *(c + WORD_END for c in byte)):
+        if start not in vocab:
+            return None
+        last = max(last, vocab[start])
+    for i, pair in enumerate(merges):
+        token = "".join(pair)
+        parts = [*token.removesuffix(WORD_END)]
+        if token.endswith(WORD_END):
+            parts[-1] += WORD_END
+        while len(parts) > 1:
+            first, at = min((order.get(two, len(merges)), k) for k, two in enumerate(zip(parts, parts[1:])))
+            if first > i:
+                return None
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        if vocab[token] <= last:
+            return None
+        last = vocab[token]
+    added = {token["content"] for token in found["added_tokens"]}
+    return {bytes(byte[c] for c in token.removesuffix(WORD_END)) + b" " * token.endswith(WORD_END): i
+            for token, i in vocab.items() if token not in added}
+
+
+class LowerWordEncoder:
+    """Token ids of whole texts by ``merge_ranks``; texts with unusual characters go to the tokenizer itself."""
+
+    def __init__(self, tokenizer: Tokenizer, ranks: dict[bytes, int]):
+        self.by_word = WordEncoder(tokenizer)
+        # Looking for one special token, which the joined words never hold, is much faster than looking for none.
+        self.merging = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks,
+                                         special_tokens={"\n": max(ranks.values()) + 1})
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def __call__(self, text: str) -> np.ndarray | list[int]:
+        if not text.isascii() and _OTHER.search(text) or any(token in text for token in self.added):
+            return self.by_word(text)
+        return self.merging.encode_to_numpy(" ".join(_PIECE.findall(text.lower())) + " ", disallowed_special=())
+
+
 def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1,
          by_word: bool = False) -> DataFrame:
     """One row per piece of a document: its token ids, where it starts, its window and its offset there.
@@ -110,14 +183,15 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = spark.sparkContext.broadcast((tokenizer_json, merge_ranks(tokenizer_json) if by_word else None))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shared.value)
+        content, ranks = shared.value
+        tokenizer = Tokenizer.from_str(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        words = WordEncoder(tokenizer)
+        words = LowerWordEncoder(tokenizer, ranks) if ranks else WordEncoder(tokenizer)
         first = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
         held = 0
@@ -136,7 +210,7 @@ def pack(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or ""
                 ids = words(text) if by_word else tokenizer.encode(text, add_special_tokens=False).ids
-                ids = np.array([*ids, end_id], dtype=np.int32)
+                ids = np.append(np.asarray(ids, dtype=np.int32), np.int32(end_id))
                 for start in range(0, len(ids), capacity):
                     part = ids[start:start + capacity]
                     pieces.append((None if doc_id is None else int(doc_id), start, len(part), part, len(ids)))
