@@ -8,8 +8,9 @@ by the pigeonhole principle, a pair.  Keys that a single set holds are dropped a
 of sets that meet are compared by small sketches, and those that may be similar in full.
 
 Sets that share an index key are first compared with one of them, the key's centre, twice
-over.  A set starts with the plainest of its centres and meets the others only where that
-leaves them apart.  Then all pairs that these links haven't joined are compared, so no link
+over: with the plainest set of the key, then with one drawn by hash, so that a set meets many
+others of a large group under its keys.  It starts with the plainest of its centres and meets
+the rest only where that leaves them apart.  Then all pairs that these links haven't joined are compared, so no link
 between groups is lost.
 
 Defined cases: a text without words has an empty set and is linked with nothing; a shorter
@@ -236,14 +237,28 @@ def _in_components(pairs: DataFrame, labels: DataFrame) -> DataFrame:
             .where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
 
 
+def mixed_keys(index: DataFrame) -> DataFrame:
+    """Keys whose sets lie in several components ``c``; of keys with the same sets, one is enough to compare them all.
+
+    Near copies share many shingles, so most of their keys hold the same sets.
+    """
+    members = F.bit_xor(F.xxhash64("set_id", "short"))
+    groups = index.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2"), F.count("*").alias("size"),
+                                      members.alias("members"))
+    return groups.where("c1 <> c2").groupBy("size", "members").agg(F.min("key").alias("key")).select("key")
+
+
 def set_components(described: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Components (``set_id``, ``c``) of all linked sets."""
     fits = "10 * least(n, m) >= 8 * greatest(n, m)"
     index = _shared_keys(described).withColumn("c", F.col("set_id"))
     links = None
-    for _ in range(STAR_ROUNDS):
-        # The centre of a key is the set with the fewest rare shingles: of many edited copies, the plainest.
-        centre = F.min(F.struct("odd", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d")))
+    for turn in range(STAR_ROUNDS):
+        # The first centre of a key is the set with the fewest rare shingles: of many edited copies, the plainest.
+        # Edited copies may be unlike it and yet link with each other, so later centres differ from key to key.
+        order = F.xxhash64("set_id", "key") if turn else F.col("odd")
+        centre = F.min(F.struct(order.alias("order"), F.col("set_id").alias("b"), F.col("n").alias("m"),
+                                F.col("c").alias("d"), "odd"))
         centres = (index.groupBy("key").agg(centre.alias("s"), F.min("c").alias("c1"), F.max("c").alias("c2"))
                    .where("c1 <> c2").select("key", "s.b", "s.m", "s.d", F.col("s.odd").alias("plain")))
         index = materialize(index.join(centres, "key"))
@@ -258,11 +273,10 @@ def set_components(described: DataFrame, sets: DataFrame, texts: DataFrame) -> D
         index = (index.where("set_id <> b").select("key", "set_id", "n", "odd", "short").join(labels, "set_id", "left")
                  .withColumn("c", F.coalesce("c", "set_id")))
     # What the stars left apart: pairs under one key whose sets lie in different components.
-    mixed = index.groupBy("key").agg(F.min("c").alias("c1"), F.max("c").alias("c2")).where("c1 <> c2").select("key")
-    apart = materialize(index.join(mixed, "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"))
+    apart = materialize(index.join(mixed_keys(index), "key", "left_semi").join(sets.select("set_id", "sketch"), "set_id"))
     other = apart.select("key", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("c").alias("d"),
                          F.col("sketch").alias("other_sketch"))
-    rest = (apart.where("short").join(other, "key").where("n <= m and c <> d").where(fits)
+    rest = (apart.where("short").join(other, "key").where("(n < m or n = m and set_id < b) and c <> d").where(fits)
             .where(_may_be_similar("n", "m", "sketch", "other_sketch")))
     more = _verified(rest.select(F.greatest("set_id", "b").alias("a"), F.least("set_id", "b").alias("b")),
                      sets, texts)
