@@ -68,9 +68,10 @@ class ServingStore:
 
     def new_readings(self, arrivals: DataFrame) -> tuple[DataFrame, int]:
         """Accepted readings whose key isn't stored yet, with ``month``, and how many arrivals there were."""
-        arrivals = materialize(arrivals)
-        batch = materialize(with_month(readings_accept(arrivals, self.registry), "ts"))
-        return materialize(batch.join(self.read("readings"), [*KEY, "month"], "left_anti")), arrivals.count()
+        batch = with_month(readings_accept(arrivals, self.registry), "ts")
+        if path_exists(self.spark, self.path("readings")):
+            batch = batch.join(self.read("readings"), [*KEY, "month"], "left_anti")
+        return materialize(batch), arrivals.count()
 
     def insert(self, arrivals: DataFrame) -> DataFrame:
         """Append new readings, first write wins, and return them."""
@@ -114,9 +115,9 @@ class ServingStore:
             months = self.read("summary").select(*TENANT_MONTH).distinct().join(since, "tenant_id").where(
                 F.col("month") >= F.col("_since")).select(*TENANT_MONTH)
             stored = stored.join(F.broadcast(months), TENANT_MONTH, "left_semi")  # a row per tenant and month
-        stored = stored.join(start, TM).where(F.col("ts") >= F.col("_from"))
+        stored = stored.join(F.broadcast(start), TM).where(F.col("ts") >= F.col("_from"))  # a row per machine
         columns = [*KEY, "value"]
-        return stored.select(*columns).unionByName(new.join(first, TM, "left_semi").select(*columns))
+        return stored.select(*columns).unionByName(new.join(F.broadcast(first), TM, "left_semi").select(*columns))
 
     def _replace_from(self, table: str, kept: DataFrame, first: DataFrame, at: str) -> None:
         """Replace each affected machine's rows since ``_h`` by ``kept``, rewriting only partitions that change."""
