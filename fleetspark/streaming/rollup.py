@@ -95,7 +95,7 @@ class StreamingRollup:
         replace_partitions(late_arrivals, this, self._path("late"), ["batch_id"])
         new, _ = self.store.new_readings(arrivals)
         if progress.where(F.col("batch_id") == batch_id).isEmpty():
-            candidates = classify_arrivals(arrivals, self.registry).where("code is null").count()
+            candidates = classify_arrivals(arrivals, self.registry, by_key=False).where("code is null").count()
             done = arrivals.agg(F.max("ts").alias("newest_ts")).crossJoin(this).withColumn(
                 "duplicates", F.lit(candidates - new.count()).cast("bigint"))
             overwrite_partitions(done, self._path("progress"), ["batch_id"])
@@ -104,7 +104,7 @@ class StreamingRollup:
 
     def recompute(self, arrivals: DataFrame, new: DataFrame | None = None) -> None:
         """Recompute the hours of these arrivals from stored and ``new`` readings; rewrite only their months."""
-        found = classify_arrivals(arrivals, self.registry).where("code is null")
+        found = classify_arrivals(arrivals, self.registry, by_key=False).where("code is null")
         hours = materialize(with_month(found.select(*ROLLUP_KEY[:3], F.date_trunc("hour", "ts").alias("window_start")),
                                        "window_start").distinct())
         months = hours.select(*TENANT_MONTH).distinct()

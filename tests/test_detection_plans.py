@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import detect
 from fleetspark.operators.detect import Detection
-from fleetspark.operators.readings import readings_accept, readings_rejects
+from fleetspark.operators.readings import classify_arrivals, readings_accept, readings_rejects
 from fleetspark.sources.tables import SCHEMAS
 
 
@@ -24,6 +24,11 @@ def test_scores_start_from_written_readings(spark):
     assert found.anomalies.count() == 0
 
 
+def test_counting_candidates_shuffles_no_arrivals(spark):
+    found = classify_arrivals(*empty(spark, "sensor_readings", "sensor_registry"), by_key=False)
+    assert "RepartitionByExpression" not in found._jdf.queryExecution().analyzed().toString()
+
+
 def test_written_readings_are_not_copied(spark, monkeypatch):
     accepted = spark.createDataFrame([], "tenant_id string, machine_id string, sensor_name string, ts timestamp, value double")
     found = Detection(accepted, *empty(spark, "sensor_registry", "tenant_settings", "machines"), written=True)
