@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from fleetspark.operators import detect
 from fleetspark.operators.detect import Detection
+from fleetspark.operators.exports import ExportRun
 from fleetspark.operators.readings import classify_arrivals, readings_accept, readings_rejects
 from fleetspark.sources.tables import SCHEMAS
 
@@ -42,3 +43,8 @@ def test_ranks_of_readings_count_each_timestamp_once(spark):
                                  "tenant_id string, machine_id string, sensor_name string, ts string").withColumn("ts", F.to_timestamp("ts"))
     assert {r.sensor_name: r["rank"] for r in detect.with_ranks(rows).collect()} == {
         "s0": 1, "s1": 1, "s2": 2, "s3": 3, "s4": 4, "s5": 4}
+
+
+def test_exports_are_parsed_once_for_all_outputs(spark):
+    run = ExportRun(*empty(spark, "export_rows", "uploads", "sensor_registry"), materialized=True)
+    assert "regexp_like" not in run.normalized._jdf.queryExecution().analyzed().toString()
