@@ -4,7 +4,8 @@ Licence files and the comments that open a file are compared as wholes with noti
 licence texts, then every paragraph and every line that names a licence term.  The file's
 licence is the best match at or above the threshold among the largest of these parts that
 have one, as only larger parts tell a version or a clause more.  A file without one takes the
-licence of the nearest directory above it that holds a licence file.
+licence of the nearest directory above it that holds a licence file.  Among documents, which have
+no file names, a text that is a full licence is the licence file of its source.
 
 Defined cases: a null or empty text has no licence of its own; ties go to the licence that
 sorts first; a GNU licence named without a version is any version of it; several licence files in one directory count as the best-scoring one; a null
@@ -58,6 +59,7 @@ for _code, _name in CREATIVE_COMMONS.items():
             f"This work is licensed under a Creative Commons {_name} {_version} {_scope} License")]
 NOTICES += [(_id, f"SPDX-License-Identifier: {_id}") for _id in sorted({n for n, _ in NOTICES})]
 NAMES_A_LICENCE = r"(?i)licen[cs]e|permission|redistribution|copyright"
+HAS_TERMS = r"(?i)warrant|conditions"  # as every full text has
 COMMENT = r"^\s*(#|//|--|;|%|\*|$)"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
@@ -154,10 +156,28 @@ def scan(files: DataFrame, threshold: float = 0.7) -> DataFrame:
         F.when(F.col("licence").isNull(), F.col("n.folder")).alias("inherited_from"))
 
 
+def licence_documents(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Documents that serve as the licence file of their ``source``: ``source``, ``text_hash``.
+
+    Documents have no file names, so these are texts that are a full licence and little else.  Where a source
+    holds the texts of several licences, it is a collection of them and none covers its other documents.
+    """
+    worded = materialize(docs.where(F.col("text").rlike(NAMES_A_LICENCE) & F.col("text").rlike(HAS_TERMS)).select("source", "text"))
+    known = (own_licences(worded.select(F.lit("LICENSE").alias("path"), "text"), threshold).where("whole")
+             .select(F.col("line").alias("text_hash"), F.col("licence").alias("found")))
+    held = materialize(worded.where("source <> ''").select("source", F.xxhash64("text").alias("text_hash")).distinct()
+                       .join(known, "text_hash"))
+    single = held.groupBy("source").agg(F.min("found").alias("a"), F.max("found").alias("b")).where("a = b")
+    return materialize(held.join(single, "source", "left_semi").select("source", "text_hash"))
+
+
 def document_licences_at(spark: SparkSession, root: str) -> DataFrame:
     """The licence of every document, its source taken as the directory it lies in."""
-    docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
+    docs = spark.read.parquet(os.path.join(root, "documents.parquet")).select("doc_id", "source", "text")
+    holders = licence_documents(docs).withColumn("holds", F.lit(True))
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string"))
-    found = scan(docs.select(path.alias("path"), "text"))
-    return (docs.select("doc_id", path.alias("path"), F.xxhash64("text").alias("text_hash"))
-            .join(found, ["path", "text_hash"], "left").drop("text_hash"))
+    files = (docs.withColumn("text_hash", F.xxhash64("text")).join(holders, ["source", "text_hash"], "left")
+             .withColumn("file", F.when(F.col("holds"), F.concat("source", F.lit("/LICENSE"))).otherwise(path)))
+    found = scan(files.select(F.col("file").alias("path"), "text")).withColumnRenamed("path", "file")
+    return (files.select("doc_id", path.alias("path"), "file", "text_hash")
+            .join(found, ["file", "text_hash"], "left").drop("file", "text_hash"))
