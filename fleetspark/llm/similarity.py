@@ -21,19 +21,21 @@ any ``doc_id`` has a null ``component_id``; an empty table gives an empty result
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BinaryType, BooleanType
 
 from fleetspark.session import materialize, ship_package
 
 SHINGLE = 5
 STAR_ROUNDS = 2
 SKETCH_WORDS = 16
+SLOT_PAIRS = 500  # pairs of one set that are compared together
 BROADCAST_IDS = 2_000_000  # more ids than that are joined by a shuffle
 BUCKETS = 1 << 18  # width of the table that tells rare shingles from common ones
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -124,15 +126,24 @@ def parity_sketch(s: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress((text or "").encode("utf-8", "replace"), 1))
+
+
 @F.pandas_udf(BooleanType())
 def texts_similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Whether two texts, as ``packed`` leaves them, are similar."""
+    def unpacked(text: bytes) -> np.ndarray:
+        return shingles(zlib.decompress(text).decode("utf-8"))
+
     last, known = None, None
     for left, right in batches:
         out = []
         for a, b in zip(left, right):
             if b != last:
-                last, known = b, shingles(b)
-            out.append(similar(shingles(a), known))
+                last, known = b, unpacked(b)
+            out.append(similar(unpacked(a), known))
         yield pd.Series(out, dtype=bool)
 
 
@@ -185,12 +196,16 @@ def _described(texts: DataFrame) -> DataFrame:
 
 
 def _shared_keys(described: DataFrame) -> DataFrame:
-    """Index rows (``key``, ``set_id``, ``n``, ``odd``, ``short``) of the keys that several sets hold."""
-    rows = (described.select("set_id", "n", "odd", "n_short", F.posexplode("keys").alias("at", "key"))
-            .select("key", "set_id", "n", "odd", (F.col("at") < F.col("n_short")).alias("short")))
-    several = (rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low <> high").select("key"))
-    return materialize(rows.join(several, "key", "left_semi").distinct())
+    """Index rows (``key``, ``set_id``, ``n``, ``odd``, ``short``) of the keys that several sets hold, one by its shorter prefix.
+
+    Most keys belong to one set, so rows are shuffled once, by key, and those keys are dropped where they arrive.
+    """
+    same = Window.partitionBy("key")
+    return materialize(described.select("set_id", "n", "odd", "n_short", F.posexplode("keys").alias("at", "key"))
+                       .select("key", "set_id", "n", "odd", (F.col("at") < F.col("n_short")).alias("short"))
+                       .withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
+                       .withColumn("any_short", F.max("short").over(same))
+                       .where("low <> high and any_short").drop("low", "high", "any_short").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -218,10 +233,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     needed = materialize(likely.select(F.col("a").alias("set_id")).union(likely.select("b")).distinct())
     if needed.count() <= BROADCAST_IDS:
         needed = F.broadcast(needed)
-    found = materialize(texts.join(needed, "set_id", "left_semi").groupBy("set_id").agg(F.min("text").alias("text")))
-    left, right = (found.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-    return materialize(likely.join(left, "a").join(right, "b")
-                       .where(texts_similar("text_a", "text_b")).select("a", "b"))
+    # Both sides read the texts, compressed, from one shuffle by set_id.  A set that meets many others does so in
+    # several slots, so that no task compares all of them.
+    found = (texts.join(needed, "set_id", "left_semi").select("set_id", packed("text").alias("text"))
+             .groupBy("set_id").agg(F.min("text").alias("text")))
+    slots = likely.groupBy("b").agg(F.ceil(F.count("*") / SLOT_PAIRS).alias("slots"))
+    dealt = materialize(likely.join(slots, "b").select("a", "b", F.expr("pmod(xxhash64(a), slots)").alias("slot")))
+    left = dealt.join(found.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+    right = (dealt.select("b", "slot").distinct()
+             .join(found.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return materialize(left.join(right, ["b", "slot"]).where(texts_similar("text_a", "text_b")).select("a", "b"))
 
 
 def _may_be_similar(n: str, m: str, sketch: str, other: str) -> Column:
